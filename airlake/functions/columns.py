@@ -33,9 +33,13 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Characters stripped from both ends of a landed field.
+BLANKS = " \t\r\n"
+
+
 def trim_field(c: str | Column) -> Column:
-    """Strip leading and trailing white space of a text field."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing blanks (space, tab, CR, LF) of a text field."""
+    return F.btrim(col(c), F.lit(BLANKS))
 
 
 def null_token_to_null(c: str | Column, tokens=NULL_TOKENS) -> Column:
@@ -44,15 +48,15 @@ def null_token_to_null(c: str | Column, tokens=NULL_TOKENS) -> Column:
     return F.when(~t.isin(*tokens), t)
 
 
-def parse_double(c: str | Column) -> Column:
+def parse_double(c: str | Column, trimmed: bool = False) -> Column:
     """Strict decimal parse: anything that is not a plain number gives NULL."""
-    t = trim_field(c)
+    t = col(c) if trimmed else trim_field(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def parse_whole_int(c: str | Column) -> Column:
+def parse_whole_int(c: str | Column, trimmed: bool = False) -> Column:
     """Integer parse through double: 3.0 gives 3; 1.5 or an out-of-range value gives NULL."""
-    d = parse_double(c)
+    d = parse_double(c, trimmed)
     in_range = d.between(-2147483648.0, 2147483647.0)
     return F.when(in_range, F.when(d % 1 == 0, d.cast("int")))
 

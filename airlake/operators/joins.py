@@ -83,3 +83,28 @@ def gold_rows(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                 "airline_delay", "weather_delay", "late_aircraft_delay", "security_delay"}
     cols = [nan_to_null(c).alias(c) if c in measures else F.col(c) for c in GOLD_COLUMNS]
     return joined.select(*cols, *[F.col(c) for c in (keep or [])])
+
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan(f.{c}) THEN NULL ELSE f.{c} END AS {c}"
+
+
+# DuckDB statements of the joins, as checks of the code above.
+GOLD_SQL = f"""
+SELECT f.year, f.month, f.day, f.origin_airport, o.airport AS origin_airport_name,
+       o.city AS origin_city, o.state AS origin_state, f.destination_airport,
+       d.airport AS destination_airport_name, a.airline AS airline_name,
+       {_nn("departure_delay")}, {_nn("arrival_delay")}, f.cancelled, f.cancellation_reason,
+       {_nn("distance")}, {_nn("air_system_delay")}, {_nn("airline_delay")},
+       {_nn("weather_delay")}, {_nn("late_aircraft_delay")}, {_nn("security_delay")}
+FROM flights f
+LEFT JOIN airports o ON f.origin_airport = o.iata_code
+LEFT JOIN airports d ON f.destination_airport = d.iata_code
+LEFT JOIN airlines a ON f.airline = a.iata_code
+"""
+
+FLIGHTS_WITH_CARRIER_SQL = """
+SELECT f.year, f.month, f.day, f.airline, a.airline AS airline_name, f.flight_number,
+       f.origin_airport, f.destination_airport, f.cancelled, f.arrival_delay
+FROM flights f JOIN airlines a ON f.airline = a.iata_code
+"""

@@ -69,3 +69,26 @@ def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
             else F.col(c).isNotNull()
         cond = ok if cond is None else cond & ok
     return df.where(cond) if cond is not None else df
+
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+# DuckDB statements of the row preparations, as checks of the code above.
+SILVER_INPUT_SQL = f"""
+SELECT year, month, day, airline, origin_airport, coalesce(cancelled, 0) AS cancelled,
+       {_nn("departure_delay")} AS departure_delay, {_nn("arrival_delay")} AS arrival_delay,
+       coalesce({_nn("weather_delay")}, 0.0) AS weather_delay
+FROM flights
+"""
+
+FLIGHT_FLAGS_SQL = f"""
+SELECT year, month, day, airline, origin_airport,
+       CASE WHEN {_nn("departure_delay")} > 0 THEN 1 ELSE 0 END AS delayed,
+       CASE WHEN cancelled = 1 THEN 1 ELSE 0 END AS cancelled_flag,
+       CASE WHEN {_nn("arrival_delay")} <= 15 THEN 1 ELSE 0 END AS on_time,
+       CASE WHEN cancelled = 1 THEN NULL ELSE {_nn("departure_delay")} END AS departure_delay_kept,
+       CASE WHEN cancelled = 1 THEN NULL ELSE {_nn("arrival_delay")} END AS arrival_delay_kept
+FROM flights
+"""

@@ -360,3 +360,30 @@ def ols_by_group(frame: DataFrame, group: str, features: list[str] = REGRESSION_
                            T.StructField("coef", T.DoubleType()),
                            T.StructField("n", T.LongType())])
     return sums.groupBy(group).applyInPandas(solve, schema)
+
+
+# DuckDB statements of the frames, as checks of the code above.  ``{gold}`` stands
+# for the Gold join's statement.
+REGRESSION_FRAME_SQL_TEMPLATE = (
+    "SELECT " + ", ".join(REGRESSION_COLUMNS) + " FROM ({gold}) g WHERE cancelled = 0 AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in REGRESSION_COLUMNS))
+
+_DESCRIBE_STATS = [
+    ("count", "CAST(count({c}) AS DOUBLE)"), ("mean", "avg({c})"), ("std", "stddev_samp({c})"),
+    ("min", "min({c})"), ("25%", "quantile_cont({c}, 0.25)"), ("50%", "quantile_cont({c}, 0.5)"),
+    ("75%", "quantile_cont({c}, 0.75)"), ("max", "max({c})")]
+
+DESCRIBE_NUMERIC_SQL_TEMPLATE = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS summary, "
+    + ", ".join(f"CAST({expr.format(c=c)} AS DOUBLE) AS {c}" for c in REGRESSION_COLUMNS)
+    + " FROM ({gold}) g WHERE cancelled = 0 AND arrival_delay IS NOT NULL"
+    for name, expr in _DESCRIBE_STATS)
+
+
+def with_gold(template: str) -> str:
+    from airlake.operators.joins import GOLD_SQL
+    return template.replace("{gold}", GOLD_SQL)
+
+
+REGRESSION_FRAME_SQL = with_gold(REGRESSION_FRAME_SQL_TEMPLATE)
+DESCRIBE_NUMERIC_SQL = with_gold(DESCRIBE_NUMERIC_SQL_TEMPLATE)

@@ -128,30 +128,41 @@ def file_checks(lines: DataFrame) -> DataFrame:
         data_lines.alias("data_lines"), reason.alias("reason"))
 
 
-def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed CSV text files as ``(file_name, line_no, line)`` rows.
+def _text_columns(df: DataFrame) -> DataFrame:
+    return df.select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.col("value").alias("line"))
+
+
+def text_lines_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Landed CSV text files as a stream of raw lines, tagged with file and split."""
+    return _text_columns(spark.readStream.text(path))
+
+
+def lines_from_text_batch(raw: DataFrame) -> DataFrame:
+    """Number the raw lines of whole text files: ``(file_name, line_no, line)``.
 
     A large file is read as several splits.  Lines are counted per split,
     splits get running offsets within their file (a table with one row per
     split), and each line's number is its split offset plus its position in
     the split -- no file is ever gathered into one task.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"))
-    per_block = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    seq = raw.withColumn("_seq", F.monotonically_increasing_id())
+    per_block = seq.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_block.select("file_name", "_block",
                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    numbered = raw.join(offsets, ["file_name", "_block"]).select(
+    return seq.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_off") + F.row_number().over(in_block)).cast("bigint").alias("line_no"),
         "line")
-    return numbered
+
+
+def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed CSV text files as ``(file_name, line_no, line)`` rows."""
+    return lines_from_text_batch(_text_columns(spark.read.text(path)))
 
 
 def _sql_field(name: str) -> str:
@@ -197,3 +208,39 @@ SELECT file_name, count(*) AS lines, count(*) - 1 AS data_lines,
        CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS bytes, count(*) > 1 AS has_data
 FROM landing_lines GROUP BY file_name
 """
+
+
+def _sql_clean(expr: str) -> str:
+    return (f"CASE WHEN trim({expr}, ' \t\r\n') IN ('', 'NA', 'NaN', 'N/A', 'n/a', 'null', "
+            f"'NULL') THEN NULL ELSE trim({expr}, ' \t\r\n') END")
+
+
+_NUMBER_SQL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+FILE_CHECKS_SQL = (
+    _HEADERS_SQL
+    + ", d AS (SELECT l.file_name, string_split(l.line, ',') AS f, p.* EXCLUDE (file_name)"
+    " FROM landing_lines l JOIN p ON l.file_name = p.file_name WHERE l.line_no > 1),"
+    " per AS (SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE "
+    + " OR ".join(f"{_sql_clean(f'f[pos_{c}]')} IS NULL" for c in FLIGHT_KEY_COLUMNS)
+    + ") AS null_key, count(*) FILTER (WHERE "
+    + " OR ".join(f"({_sql_clean(f'f[pos_{c}]')} IS NOT NULL AND NOT regexp_full_match("
+                  f"{_sql_clean(f'f[pos_{c}]')}, {_NUMBER_SQL}))" for c in ("year", "month", "day"))
+    + ") AS not_numeric FROM d GROUP BY file_name),"
+    " k AS (SELECT file_name, "
+    + " AND ".join(f"pos_{c} IS NOT NULL" for c in FLIGHT_KEY_COLUMNS)
+    + " AS has_keys FROM p),"
+    " files AS (SELECT DISTINCT file_name FROM landing_lines),"
+    " r AS (SELECT files.file_name, CAST(coalesce(per.data_lines, 0) AS BIGINT) AS data_lines,"
+    " CASE WHEN coalesce(per.data_lines, 0) = 0 THEN 'no_data'"
+    " WHEN NOT coalesce(k.has_keys, false) THEN 'missing_column'"
+    " WHEN per.null_key > 0 THEN 'null_key' WHEN per.not_numeric > 0 THEN 'not_numeric' END"
+    " AS reason FROM files LEFT JOIN k ON files.file_name = k.file_name"
+    " LEFT JOIN per ON files.file_name = per.file_name)"
+    " SELECT file_name, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS status,"
+    " data_lines, reason FROM r")
+
+# Bronze rows: the parse of every file that passes the checks.
+BRONZE_ROWS_SQL = (
+    "SELECT * FROM (" + FLIGHTS_CSV_PARSE_SQL + ") b WHERE b.file_name IN "
+    "(SELECT file_name FROM (" + FILE_CHECKS_SQL + ") s WHERE s.status = 'loaded')")

@@ -310,3 +310,56 @@ FIRST_DEPARTURES_SQL = _departures_sql(
 FIRST_DEPARTURES_ALL_SQL = _departures_sql(
     "", "year, month, day, origin_airport, flight_number, airline, destination_airport, "
         "scheduled_departure, CAST(rn AS INTEGER) AS rn")
+
+
+DELAY_CAUSES = ["air_system_delay", "security_delay", "airline_delay", "late_aircraft_delay",
+                "weather_delay"]
+
+
+def delay_cause_shares(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per carrier code: delayed flights, minutes by cause, and each cause's share of the minutes.
+
+    Only flights with a cause breakdown count (the feed sets the causes when
+    the arrival delay is at least 15 minutes).  NaN counts as NULL, a NULL
+    cause as 0 minutes; shares are NULL when a carrier has no cause minutes.
+    The carrier name comes from a left join, so unknown codes keep their row.
+    """
+    causes = [F.coalesce(nan_to_null(c), F.lit(0.0)) for c in DELAY_CAUSES]
+    has_breakdown = None
+    for c in DELAY_CAUSES:
+        present = nan_to_null(c).isNotNull()
+        has_breakdown = present if has_breakdown is None else has_breakdown | present
+    rows = flights.where(has_breakdown).select(
+        "airline", *[v.alias(c) for v, c in zip(causes, DELAY_CAUSES)])
+    per = rows.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("delayed_flights"),
+        *[F.sum(c).alias(f"{c}_min") for c in DELAY_CAUSES])
+    total = sum((F.col(f"{c}_min") for c in DELAY_CAUSES[1:]), F.col(f"{DELAY_CAUSES[0]}_min"))
+    shares = [F.when(total > 0, F.col(f"{c}_min") * F.lit(100.0) / total).alias(f"{c}_pct")
+              for c in DELAY_CAUSES]
+    named = with_carrier(per.select("airline", "delayed_flights",
+                                    *[f"{c}_min" for c in DELAY_CAUSES],
+                                    total.alias("total_cause_min"), *shares),
+                         airlines, how="left")
+    return named.select("airline", "airline_name", "delayed_flights",
+                        *[f"{c}_min" for c in DELAY_CAUSES], "total_cause_min",
+                        *[f"{c}_pct" for c in DELAY_CAUSES])
+
+
+def _cause(c: str) -> str:
+    return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
+
+
+DELAY_CAUSE_SHARES_SQL = (
+    "WITH r AS (SELECT airline, " + ", ".join(f"{_cause(c)} AS {c}" for c in DELAY_CAUSES)
+    + " FROM flights WHERE " + " OR ".join(
+        f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) IS NOT NULL" for c in DELAY_CAUSES)
+    + "), p AS (SELECT airline, count(*) AS delayed_flights, "
+    + ", ".join(f"sum({c}) AS {c}_min" for c in DELAY_CAUSES)
+    + " FROM r GROUP BY airline), t AS (SELECT *, "
+    + " + ".join(f"{c}_min" for c in DELAY_CAUSES) + " AS total_cause_min FROM p) "
+    "SELECT t.airline, a.airline AS airline_name, delayed_flights, "
+    + ", ".join(f"{c}_min" for c in DELAY_CAUSES) + ", total_cause_min, "
+    + ", ".join(f"CASE WHEN total_cause_min > 0 THEN {c}_min * 100.0 / total_cause_min END "
+                f"AS {c}_pct" for c in DELAY_CAUSES)
+    + " FROM t LEFT JOIN airlines a ON t.airline = a.iata_code")

@@ -157,3 +157,8 @@ def flight_sample(spark: SparkSession, source_dir: str, k: int = 5000,
     flights = with_stored_position(_flights(spark, source_dir))
     sample = ordering.exact_sample(flights, k, seed, [SOURCE_FILE, SOURCE_ROW])
     return sample.select(*FLIGHT_COLUMNS)
+
+
+def delay_cause_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    flights, airlines, _ = read_star(spark, source_dir)
+    return reports.delay_cause_shares(flights, airlines)

@@ -17,7 +17,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.operators.joins import is_bounded
 
 # 2^53: hashes are mapped onto doubles in [0, 1) with this many steps.
 _UNIT = float(2 ** 53)
@@ -38,10 +37,13 @@ def group_offsets(df: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def _attach_offsets(df: DataFrame, group_cols: list[str]) -> DataFrame:
-    offsets = group_offsets(df, group_cols)
-    if is_bounded(offsets):
-        offsets = F.broadcast(offsets)
-    return df.join(offsets, on=group_cols, how="inner")
+    """Join each row to its group's offset.
+
+    The offsets table has one row per group; Spark's own size checks (the
+    planner's estimate, then adaptive execution's measured size) turn the
+    join into a broadcast when it is small, without an extra counting pass.
+    """
+    return df.join(group_offsets(df, group_cols), on=group_cols, how="inner")
 
 
 def dense_ids(df: DataFrame, group_cols: list[str], position_col: str,
@@ -65,8 +67,6 @@ def stored_prefix(df: DataFrame, n: int, group_cols: list[str],
     joined; no task ever holds more than its own split.
     """
     offsets = group_offsets(df, group_cols).where(F.col("_group_offset") < n)
-    if is_bounded(offsets):
-        offsets = F.broadcast(offsets)
     joined = df.join(offsets, on=group_cols, how="inner")
     kept = joined.where(F.col("_group_offset") + F.col(position_col) < n)
     return kept.select(*df.columns)

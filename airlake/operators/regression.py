@@ -290,7 +290,7 @@ def ols_diagnostics(spark, residuals: DataFrame, fit: OlsFit,
 _QQ_CHUNK = 1 << 20
 
 
-def residual_qq(residuals: DataFrame, buckets: int = 64) -> DataFrame:
+def residual_qq(residuals: DataFrame, buckets: int = 64, n: int | None = None) -> DataFrame:
     """Sorted residuals against normal quantiles, with the least-squares line and r.
 
     Distinct residual values are counted and given running offsets through
@@ -310,7 +310,8 @@ def residual_qq(residuals: DataFrame, buckets: int = 64) -> DataFrame:
                                    .alias("_boff"))
     offsets = local.join(F.broadcast(bucket_off), "_bucket").select(
         "residual", "c", (F.col("_boff") + F.col("_local")).alias("off"))
-    n = residuals.count()
+    if n is None:
+        n = residuals.count()
     chunks = offsets.select("residual", "c", "off", F.explode(F.sequence(
         F.lit(0), F.floor((F.col("c") - 1) / F.lit(_QQ_CHUNK)).cast("bigint"))).alias("k"))
     spread = chunks.repartition(max(1, spark.sparkContext.defaultParallelism))

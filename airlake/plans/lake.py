@@ -156,6 +156,7 @@ def silver_state(flights: DataFrame) -> DataFrame:
         F.count_if(arr <= 15).alias("on_time_count"),
         F.sum(F.coalesce(nan_to_null("weather_delay"), F.lit(0.0))).alias("weather_delay_minutes"),
         F.sum(clip_lower(dep)).alias("total_delay_minutes"),
+        F.count_if(F.col("cancelled").isNull()).alias("_null_cancelled"),
     )
 
 
@@ -179,14 +180,24 @@ def silver_tables(state: DataFrame) -> dict[str, DataFrame]:
     return {"flights_daily": daily, "flights_monthly": monthly, "flights_by_airport": airport}
 
 
-def check_silver_input(flights: DataFrame) -> None:
-    """Required columns present and key columns free of NULL, or :class:`LoadError`."""
+def check_silver_columns(flights: DataFrame) -> None:
+    """The columns the rollups read must exist, or :class:`LoadError`."""
     missing = [c for c in SILVER_INPUT_COLUMNS if c not in flights.columns]
     if missing:
         raise LoadError(f"Silver input lacks columns: {missing}")
-    counts = flights.agg(*[F.count_if(F.col(c).isNull()).alias(c)
-                           for c in SILVER_NOT_NULL]).first()
-    nulls = {c: counts[c] for c in SILVER_NOT_NULL if counts[c]}
+
+
+def check_silver_keys(state: DataFrame) -> None:
+    """No key column may hold NULL, read off the (small) state, or :class:`LoadError`.
+
+    The state keeps NULL keys as their own groups and counts NULL
+    ``cancelled`` values, so the check needs no extra pass over the flights.
+    """
+    keys = [c for c in SILVER_NOT_NULL if c != "cancelled"]
+    row = state.agg(*[F.sum(F.when(F.col(c).isNull(), F.col("total_flights")).otherwise(0))
+                      .alias(c) for c in keys],
+                    F.sum("_null_cancelled").alias("cancelled")).first()
+    nulls = {c: row[c] for c in SILVER_NOT_NULL if row[c]}
     if nulls:
         raise LoadError(f"Silver input has NULL keys: {nulls}")
 
@@ -208,8 +219,9 @@ def read_daily(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def silver_build(spark: SparkSession, lake: Lake, flights: DataFrame) -> DataFrame:
     """Validate Bronze flights, write the three rollups, check them, report their row counts."""
-    check_silver_input(flights)
+    check_silver_columns(flights)
     state = silver_state(flights.select(*SILVER_INPUT_COLUMNS)).checkpoint()
+    check_silver_keys(state)
     tables = silver_tables(state)
     write_daily_partitions(spark, lake, tables["flights_daily"])
     lake.write(spark, tables["flights_monthly"], "silver", "flights_monthly")

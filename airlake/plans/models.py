@@ -33,8 +33,14 @@ def _frame(spark: SparkSession, source_dir: str, keep: list[str] | None = None)
     return regression.regression_frame(_gold(spark, source_dir, keep), keep)
 
 
-def _fit(spark: SparkSession, source_dir: str):
-    frame = _frame(spark, source_dir)
+def _fit(spark: SparkSession, source_dir: str, keep: list[str] | None = None):
+    """The regression rows, checkpointed once, and the model fitted to them.
+
+    The fit and the residual statistics each pass over the rows; reading a
+    checkpoint of the eight-column frame is cheaper than redoing the scan and
+    the three dimension joins every time, and it cuts the lineage.
+    """
+    frame = _frame(spark, source_dir, keep).checkpoint()
     fit = regression.ols_fit(frame)
     return frame, fit
 
@@ -73,23 +79,21 @@ def fitted_value_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     order_keep = ["year", "month", "day", "origin_airport", "destination_airport"]
-    gold = _gold(spark, source_dir)
-    frame = regression.regression_frame(gold, order_keep)
-    fit = regression.ols_fit(frame)
+    frame, fit = _fit(spark, source_dir, order_keep)
     residuals = regression.ols_residuals(frame, fit, keep=order_keep)
     return regression.ols_diagnostics(spark, residuals, fit)
 
 
 def residual_qq(spark: SparkSession, source_dir: str) -> DataFrame:
     frame, fit = _fit(spark, source_dir)
-    return regression.residual_qq(regression.ols_residuals(frame, fit))
+    return regression.residual_qq(regression.ols_residuals(frame, fit), n=fit.n)
 
 
 def residual_sample(spark: SparkSession, source_dir: str, k: int = 5000,
                     seed: int = 42) -> DataFrame:
     """A seeded uniform sample of exactly min(k, n) regression rows."""
     gold = _gold(spark, source_dir, keep=[SOURCE_FILE, SOURCE_ROW])
-    frame = regression.regression_frame(gold, keep=_IDENTITY)
+    frame = regression.regression_frame(gold, keep=_IDENTITY).checkpoint()
     fit = regression.ols_fit(frame)
     residuals = regression.ols_residuals(frame, fit, keep=_IDENTITY)
     sample = ordering.exact_sample(residuals, k, seed, _IDENTITY)

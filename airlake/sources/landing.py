@@ -4,9 +4,11 @@ Landed files arrive as rows ``(file_name, line_no, line)``, line 1 being the
 file's header.  Parsing binds fields to the flight columns by header name,
 per file, so files with reordered, padded or missing columns parse alike.
 
-At scale the header table has one row per file.  It is broadcast when the
-number of files is within the broadcast bound and shuffle-joined otherwise,
-where adaptive execution splits a file that holds a large share of lines.
+At scale the header table has one row per file.  Its join is left to
+Spark's size checks: the planner broadcasts it when its estimated size is
+under the broadcast threshold, and adaptive execution converts a shuffle
+join into a broadcast once the measured header side turns out small; a
+file holding a large share of lines is split by the skew-join handling.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake.functions import null_token_to_null, parse_double, parse_whole_int
-from airlake.operators.joins import is_bounded
 from airlake.schemas import FLIGHT_FIELDS, FLIGHT_KEY_COLUMNS
 
 HEADER_LINE = 1
@@ -50,8 +51,6 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
 def _with_headers(lines: DataFrame) -> DataFrame:
     """Data lines joined to their file's header positions."""
     positions = header_positions(lines)
-    if is_bounded(positions):
-        positions = F.broadcast(positions)
     data = lines.where(F.col("line_no") > HEADER_LINE)
     return data.join(positions, on="file_name", how="inner")
 
@@ -97,8 +96,6 @@ def file_checks(lines: DataFrame) -> DataFrame:
         has_keys = present if has_keys is None else has_keys & present
     headers = positions.select("file_name", has_keys.alias("_has_keys"),
                                *[f"_pos_{n}" for n in FLIGHT_KEY_COLUMNS])
-    if is_bounded(headers):
-        headers = F.broadcast(headers)
     data = lines.where(F.col("line_no") > HEADER_LINE).join(headers, "file_name", "inner")
     fields = F.split("line", ",", -1)
     null_key = None

@@ -4,11 +4,10 @@ Landed files arrive as rows ``(file_name, line_no, line)``, line 1 being the
 file's header.  Parsing binds fields to the flight columns by header name,
 per file, so files with reordered, padded or missing columns parse alike.
 
-At scale the header table has one row per file.  Its join is left to
-Spark's size checks: the planner broadcasts it when its estimated size is
-under the broadcast threshold, and adaptive execution converts a shuffle
-join into a broadcast once the measured header side turns out small; a
-file holding a large share of lines is split by the skew-join handling.
+At scale the header table has one row per file.  It is materialised once,
+and broadcast when its row count is within the bound; the planner's size
+estimate alone is not trusted here, because the header projection looks
+wider to it than the data lines and it would broadcast the wrong side.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake.functions import null_token_to_null, parse_double, parse_whole_int
+from airlake.operators.joins import is_bounded
+from airlake.sources.tables import spread
 from airlake.schemas import FLIGHT_FIELDS, FLIGHT_KEY_COLUMNS
 
 HEADER_LINE = 1
@@ -48,10 +49,22 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return field
 
 
+def _headers_for_join(positions: DataFrame) -> DataFrame:
+    """The per-file header table, materialised once and broadcast when its size allows.
+
+    It has one row per landed file.  It is checkpointed (so the lines are
+    scanned for headers once), counted from the checkpoint, and broadcast
+    when within the bound; otherwise the join shuffles on ``file_name`` and
+    adaptive execution splits a file holding a large share of the lines.
+    """
+    positions = positions.checkpoint()
+    return F.broadcast(positions) if is_bounded(positions) else positions
+
+
 def _with_headers(lines: DataFrame) -> DataFrame:
     """Data lines joined to their file's header positions."""
-    positions = header_positions(lines)
-    data = lines.where(F.col("line_no") > HEADER_LINE)
+    positions = _headers_for_join(header_positions(lines))
+    data = spread(lines.where(F.col("line_no") > HEADER_LINE))
     return data.join(positions, on="file_name", how="inner")
 
 
@@ -94,9 +107,9 @@ def file_checks(lines: DataFrame) -> DataFrame:
     for name in FLIGHT_KEY_COLUMNS:
         present = F.col(f"_pos_{name}") > 0
         has_keys = present if has_keys is None else has_keys & present
-    headers = positions.select("file_name", has_keys.alias("_has_keys"),
-                               *[f"_pos_{n}" for n in FLIGHT_KEY_COLUMNS])
-    data = lines.where(F.col("line_no") > HEADER_LINE).join(headers, "file_name", "inner")
+    headers = _headers_for_join(positions.select(
+        "file_name", has_keys.alias("_has_keys"), *[f"_pos_{n}" for n in FLIGHT_KEY_COLUMNS]))
+    data = spread(lines.where(F.col("line_no") > HEADER_LINE)).join(headers, "file_name", "inner")
     fields = F.split("line", ",", -1)
     null_key = None
     for name in FLIGHT_KEY_COLUMNS:

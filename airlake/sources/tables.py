@@ -26,6 +26,17 @@ def read_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFram
             read_table(spark, source_dir, "airports"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's cores before CPU-heavy row work.
+
+    A large table already arrives as many more splits than there are cores
+    and is returned unchanged; only an input with fewer partitions than the
+    default parallelism (a single small file, say) is redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def with_stored_position(df: DataFrame) -> DataFrame:
     """Add the file path and the row's index within that file.
 

@@ -28,6 +28,7 @@ from airlake.functions.distributions import (chi2_upper_tail_2, f_upper_tail, ku
                                              normal_quantile_col, skew_z, t_quantile,
                                              t_two_sided_p)
 from airlake.schemas import REGRESSION_COLUMNS, REGRESSION_FEATURES, REGRESSION_TARGET
+from airlake.session import materialize
 
 TERMS = ["const"] + REGRESSION_FEATURES
 
@@ -240,7 +241,7 @@ def durbin_watson(residuals: DataFrame, order_cols: list[str], buckets: int = 64
     order = [F.asc_nulls_first(c) for c in order_cols]
     groups = residuals.groupBy(*order_cols).agg(F.first("residual").alias("e"),
                                                 F.count(F.lit(1)).alias("c"))
-    tagged = _bucketed(groups, order, buckets).checkpoint()
+    tagged = materialize(_bucketed(groups, order, buckets), "residual-groups")
     w = Window.partitionBy("_bucket").orderBy(*order)
     lagged = tagged.select("_bucket", "e", "c", F.lag("e").over(w).alias("_prev"),
                            F.row_number().over(w).alias("_rn"),
@@ -299,7 +300,7 @@ def residual_qq(residuals: DataFrame, buckets: int = 64, n: int | None = None) -
     """
     spark = residuals.sparkSession
     values = residuals.groupBy("residual").agg(F.count(F.lit(1)).alias("c"))
-    tagged = _bucketed(values, [F.asc("residual")], buckets).checkpoint()
+    tagged = materialize(_bucketed(values, [F.asc("residual")], buckets), "residual-values")
     w_in = Window.partitionBy("_bucket").orderBy("residual").rowsBetween(
         Window.unboundedPreceding, -1)
     local = tagged.select("_bucket", "residual", "c",

@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, source_dir)``.  Series are built from
 ``flights``; models train on the months up to the cutoff and forecast nine
-months past it.  Fitted forecasts are checkpointed before evaluation so the
+months past it.  Fitted forecasts are written once before evaluation so the
 per-series fits run once.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.forecasting import fit, series
+from airlake.session import materialize
 from airlake.sources.tables import read_table
 
 
@@ -71,14 +72,14 @@ def forecast_specs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _evaluated(s: DataFrame) -> DataFrame:
-    forecasts = fit.fit_forecasts(fit.train_rows(s)).checkpoint()
+    forecasts = materialize(fit.fit_forecasts(fit.train_rows(s)), "forecasts")
     return fit.evaluate(forecasts, s)
 
 
 def flight_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier and overall series: forecasts, intervals, holdout MAE and the best model."""
     s = _series(spark, source_dir)
-    evaluated = _evaluated(s).checkpoint()
+    evaluated = materialize(_evaluated(s), "evaluated-forecasts")
     best = series.best_model(evaluated.select("unique_id", "model", "mae").distinct())
     best_k = best.select(F.col("unique_id").alias("_id"), F.col("model").alias("_best"))
     joined = evaluated.join(best_k, evaluated["unique_id"].eqNullSafe(best_k["_id"]), "left")

@@ -4,7 +4,7 @@ Each load checks everything it needs before it writes anything, writes
 Parquet under a lake root, and registers the tables in a catalog namespace
 per layer (``bronze``, ``silver``, ``gold``, ``relational``).  Writes replace
 earlier content, so a rerun gives the same tables.  Long lineages are cut
-with reliable checkpoints in the session's shared folder.
+with tables written to the session's shared folder.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from airlake.operators import joins, quality, rollups
 from airlake.operators.prepare import conform_schema
 from airlake.schemas import (AIRLINE_SCHEMA, AIRPORT_SCHEMA, BRONZE_FLIGHT_SCHEMA, GOLD_COLUMNS,
                              RELATIONAL_FLIGHT_COLUMNS, SILVER_INPUT_COLUMNS, SILVER_NOT_NULL)
+from airlake.session import materialize
 from airlake.sources.landing import file_checks, parse_flight_lines
 
 
@@ -74,9 +75,9 @@ def bronze_ingest(spark: SparkSession, lake: Lake, lines: DataFrame, airlines: D
 
     Returns the per-file status table.  When any file is rejected nothing is
     written.  The status table is small (one row per file) and is
-    checkpointed so the decision and the returned rows are the same data.
+    written once so the decision and the returned rows are the same data.
     """
-    status = file_checks(lines).checkpoint()
+    status = materialize(file_checks(lines), "file-status")
     rejected = status.where(F.col("status") == "rejected").count()
     dims_ok = airlines.limit(1).count() > 0 and airports.limit(1).count() > 0
     if rejected == 0 and dims_ok:
@@ -108,7 +109,8 @@ def bronze_batch_append(spark: SparkSession, lake: Lake, lines: DataFrame,
     # One row per file: an unpartitioned window over the file list is small.
     rank = F.row_number().over(Window.orderBy("file_name")) - 1
     batches = files.select("file_name", F.floor(rank / F.lit(files_per_batch))
-                           .cast("bigint").alias("_batch")).checkpoint()
+                           .cast("bigint").alias("_batch"))
+    batches = materialize(batches, "file-batches")
     n_batches = batches.agg(F.max("_batch")).first()[0]
     path = lake.path("bronze", "flights")
     if n_batches is None:
@@ -220,7 +222,7 @@ def read_daily(spark: SparkSession, lake: Lake) -> DataFrame:
 def silver_build(spark: SparkSession, lake: Lake, flights: DataFrame) -> DataFrame:
     """Validate Bronze flights, write the three rollups, check them, report their row counts."""
     check_silver_columns(flights)
-    state = silver_state(flights.select(*SILVER_INPUT_COLUMNS)).checkpoint()
+    state = materialize(silver_state(flights.select(*SILVER_INPUT_COLUMNS)), "silver-state")
     check_silver_keys(state)
     tables = silver_tables(state)
     write_daily_partitions(spark, lake, tables["flights_daily"])

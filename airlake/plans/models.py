@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.operators import joins, ordering, regression
+from airlake.session import materialize
 from airlake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_star, with_stored_position
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,13 @@ def _frame(spark: SparkSession, source_dir: str, keep: list[str] | None = None)
 
 
 def _fit(spark: SparkSession, source_dir: str, keep: list[str] | None = None):
-    """The regression rows, checkpointed once, and the model fitted to them.
+    """The regression rows, written once, and the model fitted to them.
 
     The fit and the residual statistics each pass over the rows; reading a
-    checkpoint of the eight-column frame is cheaper than redoing the scan and
+    written copy of the eight-column frame is cheaper than redoing the scan and
     the three dimension joins every time, and it cuts the lineage.
     """
-    frame = _frame(spark, source_dir, keep).checkpoint()
+    frame = materialize(_frame(spark, source_dir, keep), "regression-rows")
     fit = regression.ols_fit(frame)
     return frame, fit
 
@@ -93,7 +94,7 @@ def residual_sample(spark: SparkSession, source_dir: str, k: int = 5000,
                     seed: int = 42) -> DataFrame:
     """A seeded uniform sample of exactly min(k, n) regression rows."""
     gold = _gold(spark, source_dir, keep=[SOURCE_FILE, SOURCE_ROW])
-    frame = regression.regression_frame(gold, keep=_IDENTITY).checkpoint()
+    frame = materialize(regression.regression_frame(gold, keep=_IDENTITY), "regression-rows")
     fit = regression.ols_fit(frame)
     residuals = regression.ols_residuals(frame, fit, keep=_IDENTITY)
     sample = ordering.exact_sample(residuals, k, seed, _IDENTITY)

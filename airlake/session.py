@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on.  ANSI mode stays on (Spark's default), so
 # every division and cast in the library is written to be safe under it.
@@ -58,3 +58,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared root for one run."""
     return f"{shared_root(spark)}/airlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and continue from the files.
+
+    This cuts the lineage (a lost executor recomputes from the files, not from
+    the sources), computes the input exactly once -- a reliable checkpoint
+    would compute it a second time to save it -- and gives the planner the
+    real size of the result.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from airlake.functions import null_token_to_null, parse_double, parse_whole_int
 from airlake.operators.joins import is_bounded
+from airlake.session import materialize
 from airlake.sources.tables import spread
 from airlake.schemas import FLIGHT_FIELDS, FLIGHT_KEY_COLUMNS
 
@@ -52,12 +53,12 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
 def _headers_for_join(positions: DataFrame) -> DataFrame:
     """The per-file header table, materialised once and broadcast when its size allows.
 
-    It has one row per landed file.  It is checkpointed (so the lines are
-    scanned for headers once), counted from the checkpoint, and broadcast
+    It has one row per landed file.  It is written once (so the lines are
+    scanned for headers once), counted from the written copy, and broadcast
     when within the bound; otherwise the join shuffles on ``file_name`` and
     adaptive execution splits a file holding a large share of the lines.
     """
-    positions = positions.checkpoint()
+    positions = materialize(positions, "file-headers")
     return F.broadcast(positions) if is_bounded(positions) else positions
 
 

@@ -81,7 +81,7 @@ def horizon_dates(cutoff: dt.date, horizon: int) -> Column:
 
 def baseline_forecasts(series: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
                        horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Two reference forecasts: 'naive' (last training value) and 'mean' (training mean)."""
+    """Two baseline forecasts: 'naive' (last training value) and 'mean' (training mean)."""
     train = series.where(F.col("ds") <= F.lit(cutoff))
     stats = train.groupBy("unique_id").agg(F.max_by("y", "ds").alias("naive"),
                                            F.avg("y").alias("mean"))

@@ -138,6 +138,8 @@ class OlsFit:
     n: int
     var_y: float
     sse: float
+    skew: float = float("nan")
+    excess_kurtosis: float = float("nan")
 
     @property
     def p(self) -> int:
@@ -159,7 +161,11 @@ def ols_fit(frame: DataFrame, features: list[str] = REGRESSION_FEATURES,
     coef, pinv = min_norm_solve(xtx, xty)
     fit = OlsFit(["const"] + features, coef, xtx, pinv, n, var_y, float("nan"))
     resid = F.col(target) - fit.fitted()
-    fit.sse = float(frame.agg(F.sum(resid * resid)).first()[0] or 0.0)
+    second = frame.agg(F.sum(resid * resid).alias("sse"), F.skewness(resid).alias("skew"),
+                       F.kurtosis(resid).alias("kurt")).first()
+    fit.sse = float(second["sse"] or 0.0)
+    fit.skew = float(second["skew"]) if second["skew"] is not None else float("nan")
+    fit.excess_kurtosis = float(second["kurt"]) if second["kurt"] is not None else float("nan")
     return fit
 
 
@@ -234,9 +240,10 @@ def durbin_watson(residuals: DataFrame, order_cols: list[str], buckets: int = 64
 
     Rows with an equal order key have equal residuals, so they collapse into
     one group first (weight c): inside a group the differences are zero.
-    Successive groups are lagged within range buckets; each bucket's first
-    group is lagged against the previous bucket's last one through a table
-    with one row per bucket.
+    Successive groups are lagged within range buckets, and one aggregate per
+    bucket returns its inner sums with its first and last residual; the seams
+    between consecutive buckets are then added from those few rows (one per
+    bucket).
     """
     order = [F.asc_nulls_first(c) for c in order_cols]
     groups = residuals.groupBy(*order_cols).agg(F.first("residual").alias("e"),
@@ -244,18 +251,16 @@ def durbin_watson(residuals: DataFrame, order_cols: list[str], buckets: int = 64
     tagged = materialize(_bucketed(groups, order, buckets), "residual-groups")
     w = Window.partitionBy("_bucket").orderBy(*order)
     lagged = tagged.select("_bucket", "e", "c", F.lag("e").over(w).alias("_prev"),
-                           F.row_number().over(w).alias("_rn"),
-                           F.count(F.lit(1)).over(Window.partitionBy("_bucket")).alias("_m"))
-    inner = lagged.agg(F.sum(F.pow(F.col("e") - F.col("_prev"), 2)).alias("d"),
-                       F.sum(F.col("c") * F.col("e") * F.col("e")).alias("s")).first()
-    ends = lagged.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_m"))).groupBy(
-        "_bucket").agg(F.max(F.when(F.col("_rn") == 1, F.col("e"))).alias("first_e"),
-                       F.max(F.when(F.col("_rn") == F.col("_m"), F.col("e"))).alias("last_e"))
-    prev_last = F.lag("last_e").over(Window.orderBy("_bucket"))
-    seams = ends.select(F.pow(F.col("first_e") - prev_last, 2).alias("d")).agg(
-        F.sum("d")).first()[0]
-    num = (inner["d"] or 0.0) + (seams or 0.0)
-    den = inner["s"] or 0.0
+                           F.row_number().over(w).alias("_rn"))
+    per_bucket = lagged.groupBy("_bucket").agg(
+        F.sum(F.pow(F.col("e") - F.col("_prev"), 2)).alias("d"),
+        F.sum(F.col("c") * F.col("e") * F.col("e")).alias("s"),
+        F.min_by("e", "_rn").alias("first_e"),
+        F.max_by("e", "_rn").alias("last_e")).collect()
+    rows = sorted(per_bucket, key=lambda r: r["_bucket"])
+    num = sum(r["d"] or 0.0 for r in rows)
+    num += sum((b["first_e"] - a["last_e"]) ** 2 for a, b in zip(rows, rows[1:]))
+    den = sum(r["s"] or 0.0 for r in rows)
     return num / den if den > 0 else float("nan")
 
 
@@ -264,12 +269,13 @@ DW_ORDER = ["year", "month", "day", "origin_airport", "destination_airport"] + R
 
 def ols_diagnostics(spark, residuals: DataFrame, fit: OlsFit,
                     order_cols: list[str] = DW_ORDER) -> DataFrame:
-    """Skew, kurtosis, Jarque-Bera, omnibus K^2, Durbin-Watson and condition number."""
-    m = residuals.agg(F.count(F.lit(1)).alias("n"), F.skewness("residual").alias("skew"),
-                      F.kurtosis("residual").alias("excess")).first()
-    n = int(m["n"])
-    skew = float(m["skew"]) if m["skew"] is not None else float("nan")
-    kurt = float(m["excess"]) + 3.0 if m["excess"] is not None else float("nan")
+    """Skew, kurtosis, Jarque-Bera, omnibus K^2, Durbin-Watson and condition number.
+
+    The residual moments come from the fit's second pass over the rows.
+    """
+    n = fit.n
+    skew = fit.skew
+    kurt = fit.excess_kurtosis + 3.0
     jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
     try:
         k2 = skew_z(skew, n) ** 2 + kurtosis_z(kurt, n) ** 2

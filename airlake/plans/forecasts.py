@@ -29,7 +29,7 @@ def temporal_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_horizons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The naive and mean reference forecasts, labelled holdout or future."""
+    """The naive and mean baseline forecasts, labelled holdout or future."""
     s = _series(spark, source_dir)
     return series.label_horizons(series.baseline_forecasts(s), s)
 

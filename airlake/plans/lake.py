@@ -20,7 +20,7 @@ from airlake.operators.prepare import conform_schema
 from airlake.schemas import (AIRLINE_SCHEMA, AIRPORT_SCHEMA, BRONZE_FLIGHT_SCHEMA, GOLD_COLUMNS,
                              RELATIONAL_FLIGHT_COLUMNS, SILVER_INPUT_COLUMNS, SILVER_NOT_NULL)
 from airlake.session import materialize
-from airlake.sources.landing import file_checks, parse_flight_lines
+from airlake.sources.landing import file_checks, header_positions, parse_flight_lines
 
 
 class LoadError(RuntimeError):
@@ -64,9 +64,9 @@ class Lake:
 # --- Bronze ---------------------------------------------------------------------------
 
 
-def bronze_rows(lines: DataFrame) -> DataFrame:
+def bronze_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Bronze flight rows of landed lines: file_name, line_no and the typed 31 columns."""
-    return conform_schema(parse_flight_lines(lines), BRONZE_FLIGHT_SCHEMA)
+    return conform_schema(parse_flight_lines(lines, headers), BRONZE_FLIGHT_SCHEMA)
 
 
 def bronze_ingest(spark: SparkSession, lake: Lake, lines: DataFrame, airlines: DataFrame,
@@ -116,13 +116,16 @@ def bronze_batch_append(spark: SparkSession, lake: Lake, lines: DataFrame,
     if n_batches is None:
         spark.createDataFrame([], BRONZE_FLIGHT_SCHEMA).write.mode("overwrite").parquet(path)
     else:
-        rows = bronze_rows(lines)
-        keyed = rows.join(F.broadcast(batches) if joins.is_bounded(batches) else batches,
-                          "file_name", "inner")
+        headers = materialize(header_positions(lines), "file-headers")
         last = n_batches if stop_after is None else min(n_batches, stop_after - 1)
         for b in range(0, last + 1):
+            # At most files_per_batch names: the filter reaches the scan, so a
+            # batch reads only its own files' row groups.
+            names = [r.file_name for r in batches.where(F.col("_batch") == b).collect()]
+            batch_lines = lines.where(F.col("file_name").isin(names))
+            batch_headers = F.broadcast(headers.where(F.col("file_name").isin(names)))
             mode = "overwrite" if b == 0 else "append"
-            (keyed.where(F.col("_batch") == b).drop("_batch")
+            (bronze_rows(batch_lines, batch_headers)
              .write.mode(mode).option("compression", "snappy").parquet(path))
     lake.register(spark, "bronze", "flights")
     return spark.read.parquet(path)

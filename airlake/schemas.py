@@ -1,4 +1,4 @@
-"""Declared schemas and table contracts of the flight star schema."""
+"""Declared schemas and table rules of the flight star schema."""
 
 from __future__ import annotations
 

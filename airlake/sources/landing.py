@@ -50,7 +50,7 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return field
 
 
-def _headers_for_join(positions: DataFrame) -> DataFrame:
+def headers_for_join(positions: DataFrame) -> DataFrame:
     """The per-file header table, materialised once and broadcast when its size allows.
 
     It has one row per landed file.  It is written once (so the lines are
@@ -62,21 +62,22 @@ def _headers_for_join(positions: DataFrame) -> DataFrame:
     return F.broadcast(positions) if is_bounded(positions) else positions
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def _with_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header positions."""
-    positions = _headers_for_join(header_positions(lines))
+    positions = headers_for_join(header_positions(lines)) if headers is None else headers
     data = spread(lines.where(F.col("line_no") > HEADER_LINE))
     return data.join(positions, on="file_name", how="inner")
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
+def parse_flight_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed flight rows, one per data line: file_name, line_no and the 31 columns.
 
     Fields are trimmed; missing-value tokens and unparseable numbers become
     NULL; integers accept only whole values (3.0 is 3, 1.5 is NULL); text
-    keeps its case and scheduled times stay text.
+    keeps its case and scheduled times stay text.  ``headers`` may pass a
+    prepared header table (:func:`header_positions`) shared by several calls.
     """
-    joined = _with_headers(lines).withColumn("_fields", F.split("line", ",", -1))
+    joined = _with_headers(lines, headers).withColumn("_fields", F.split("line", ",", -1))
     # Two projections: clean text first, then types, so each stays small enough
     # for whole-stage code generation.
     cleaned = joined.select("file_name", "line_no", *[
@@ -108,7 +109,7 @@ def file_checks(lines: DataFrame) -> DataFrame:
     for name in FLIGHT_KEY_COLUMNS:
         present = F.col(f"_pos_{name}") > 0
         has_keys = present if has_keys is None else has_keys & present
-    headers = _headers_for_join(positions.select(
+    headers = headers_for_join(positions.select(
         "file_name", has_keys.alias("_has_keys"), *[f"_pos_{n}" for n in FLIGHT_KEY_COLUMNS]))
     data = spread(lines.where(F.col("line_no") > HEADER_LINE)).join(headers, "file_name", "inner")
     fields = F.split("line", ",", -1)

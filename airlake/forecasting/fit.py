@@ -96,3 +96,21 @@ def evaluate(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     joined = labelled.join(mae_k, labelled["unique_id"].eqNullSafe(mae_k["_id"])
                            & (labelled["model"] == mae_k["_model"]), "left")
     return joined.drop("_id", "_model", "n_points")
+
+
+def interval_coverage(forecasts: DataFrame, series_rows: DataFrame) -> DataFrame:
+    """Per model: holdout points with an actual, how many fall inside the interval, and the share.
+
+    A calibration check: a 90% interval should hold about 90% of the
+    actuals across many series.
+    """
+    points = forecasts.where(F.col("ds").isNotNull())
+    labelled = label_horizons(points, series_rows).where(F.col("horizon_set") == "holdout")
+    actual = series_rows.select(F.col("unique_id").alias("_id"), F.col("ds").alias("_ds"), "y")
+    joined = labelled.join(actual, labelled["unique_id"].eqNullSafe(actual["_id"])
+                           & (labelled["ds"] == actual["_ds"]), "inner")
+    inside = (F.col("y") >= F.col("lo_90")) & (F.col("y") <= F.col("hi_90"))
+    per = joined.groupBy("model").agg(F.count(F.lit(1)).alias("n_points"),
+                                      F.count_if(inside).alias("covered"))
+    return per.select("model", "n_points", "covered",
+                      (F.col("covered") * F.lit(100.0) / F.col("n_points")).alias("coverage_pct"))

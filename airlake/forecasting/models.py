@@ -10,8 +10,9 @@ so each fit is a small optimisation.  Methods follow the published papers:
 * ARIMA: differencing chosen by the KPSS test, then a stepwise AICc search
   over (p, q) and the constant, fitted by conditional sum of squares
   (Hyndman and Khandakar, 2008).
-* Theta: standard, optimised and dynamic variants chosen by in-sample error
-  (Assimakopoulos and Nikolopoulos, 2000; Fiorucci et al., 2016), with
+* Theta: standard, optimised and dynamic variants chosen by AIC on the
+  in-sample error (Assimakopoulos and Nikolopoulos, 2000; Fiorucci et al.,
+  2016), with
   classical multiplicative deseasonalising when the series is seasonal.
 
 Seasonal candidates need at least two full seasons; a candidate whose AICc
@@ -506,7 +507,7 @@ def _theta_terms(z: np.ndarray, alphas: np.ndarray, dynamic: bool,
 
 
 def theta_forecast(y: np.ndarray, h: int, m: int = 12, level: float = 90.0) -> Forecast:
-    """Standard, optimised and dynamic Theta; the variant with the lowest in-sample MSE wins.
+    """Standard, optimised and dynamic Theta; the variant with the lowest AIC wins.
 
     For a fixed smoothing weight the fitted values are linear in the initial
     level and in c = 1 - 1/theta, so both are solved by least squares over a
@@ -537,9 +538,11 @@ def theta_forecast(y: np.ndarray, h: int, m: int = 12, level: float = 90.0) -> F
         e = r - u * l0[:, None] - c[:, None] * drift
         mse = (e * e).mean(1)
         i = int(np.argmin(mse))
-        if best is None or mse[i] < best[0]:
-            best = (float(mse[i]), name, i, float(c[i]), float(l0[i]), dynamic)
-    mse, name, i, c, l0, dynamic = best
+        k = 3 if optimise_theta else 2
+        score = n * math.log(max(float(mse[i]), 1e-300)) + 2 * k
+        if best is None or score < best[0]:
+            best = (score, name, i, float(c[i]), float(l0[i]), dynamic, float(mse[i]), k)
+    _, name, i, c, l0, dynamic, mse, k = best
     alpha = float(_THETA_ALPHAS[i])
     theta = 1.0 / (1.0 - c)
     lvl = l0
@@ -548,7 +551,7 @@ def theta_forecast(y: np.ndarray, h: int, m: int = 12, level: float = 90.0) -> F
     a, b = lines[0][n], lines[1][n]
     steps = np.arange(1, h + 1, dtype=float)
     mean = lvl + c * ((1 - alpha) ** n * a + ((steps - 1) + (1 - (1 - alpha) ** (n + 1)) / alpha) * b)
-    sigma2 = mse * n / max(n - 2, 1)
+    sigma2 = mse * n / max(n - k, 1)
     var = sigma2 * (1.0 + (steps - 1) * alpha * alpha)
     half = z_value(level) * np.sqrt(var)
     lo, hi = mean - half, mean + half

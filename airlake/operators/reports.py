@@ -363,3 +363,57 @@ DELAY_CAUSE_SHARES_SQL = (
     + ", ".join(f"CASE WHEN total_cause_min > 0 THEN {c}_min * 100.0 / total_cause_min END "
                 f"AS {c}_pct" for c in DELAY_CAUSES)
     + " FROM t LEFT JOIN airlines a ON t.airline = a.iata_code")
+
+
+def route_punctuality(flights: DataFrame) -> DataFrame:
+    """Per directed route: flights, cancelled, on-time share and mean arrival delay.
+
+    on_time_pct counts arrivals at most 15 minutes late over all the route's
+    flights (a NULL delay is not on time, cancelled flights stay in the
+    denominator); the mean arrival delay is over flights not cancelled.
+    """
+    arr = nan_to_null("arrival_delay")
+    kept = F.coalesce(F.col("cancelled"), F.lit(0)) != 1
+    per = flights.groupBy("origin_airport", "destination_airport").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+        F.count_if(arr <= 15).alias("_on_time"),
+        F.avg(F.when(kept, arr)).alias("avg_arrival_delay"))
+    return per.select("origin_airport", "destination_airport",
+                      route_label("origin_airport", "destination_airport").alias("ruta"),
+                      "flights", "cancelled",
+                      (F.col("_on_time") * F.lit(100.0) / F.col("flights")).alias("on_time_pct"),
+                      "avg_arrival_delay")
+
+
+ROUTE_PUNCTUALITY_SQL = """
+SELECT origin_airport, destination_airport,
+       origin_airport || ' -> ' || destination_airport AS ruta,
+       count(*) AS flights, count(*) FILTER (WHERE cancelled = 1) AS cancelled,
+       100.0 * count(*) FILTER (WHERE (CASE WHEN isnan(arrival_delay) THEN NULL
+                                            ELSE arrival_delay END) <= 15) / count(*) AS on_time_pct,
+       avg(CASE WHEN coalesce(cancelled, 0) <> 1 AND NOT isnan(arrival_delay)
+                THEN arrival_delay END) AS avg_arrival_delay
+FROM flights GROUP BY origin_airport, destination_airport
+"""
+
+
+def hub_daily_departures(flights: DataFrame, late_minutes: float = 15.0) -> DataFrame:
+    """Per origin and calendar day: departures, those leaving more than 15 minutes late, and their share."""
+    dep = nan_to_null("departure_delay")
+    per = flights.groupBy("year", "month", "day", "origin_airport").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count_if(dep > late_minutes).alias("late_departures"))
+    return per.select("year", "month", "day", "origin_airport", "departures", "late_departures",
+                      (F.col("late_departures") * F.lit(100.0) / F.col("departures"))
+                      .alias("late_pct"))
+
+
+HUB_DAILY_DEPARTURES_SQL = """
+SELECT year, month, day, origin_airport, count(*) AS departures,
+       count(*) FILTER (WHERE (CASE WHEN isnan(departure_delay) THEN NULL
+                                    ELSE departure_delay END) > 15) AS late_departures,
+       100.0 * count(*) FILTER (WHERE (CASE WHEN isnan(departure_delay) THEN NULL
+                                            ELSE departure_delay END) > 15) / count(*) AS late_pct
+FROM flights GROUP BY year, month, day, origin_airport
+"""

@@ -93,3 +93,10 @@ def route_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every directed route's monthly series, forecast by the three models, with holdout MAE."""
     s = series.route_series(read_table(spark, source_dir, "flights"))
     return _evaluated(s)
+
+
+def forecast_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of holdout actuals inside each model's 90% interval, over carrier and overall series."""
+    s = _series(spark, source_dir)
+    forecasts = materialize(fit.fit_forecasts(fit.train_rows(s)), "forecasts")
+    return fit.interval_coverage(forecasts, s)

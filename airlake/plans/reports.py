@@ -162,3 +162,11 @@ def flight_sample(spark: SparkSession, source_dir: str, k: int = 5000,
 def delay_cause_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     flights, airlines, _ = read_star(spark, source_dir)
     return reports.delay_cause_shares(flights, airlines)
+
+
+def route_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.route_punctuality(_flights(spark, source_dir))
+
+
+def hub_daily_departures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hub_daily_departures(_flights(spark, source_dir))

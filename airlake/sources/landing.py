@@ -177,6 +177,25 @@ def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
     return lines_from_text_batch(_text_columns(spark.read.text(path)))
 
 
+def file_manifest(spark: SparkSession, folder: str,
+                  expected: list[str] | None = None) -> DataFrame:
+    """Audit landed files on storage: one row per file name with bytes, exists and non_empty.
+
+    Files are listed with the ``binaryFile`` source reading only paths and
+    lengths (file contents are never loaded).  With ``expected`` names, each
+    expected name gets a row, missing ones with ``exists`` false.
+    """
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                     F.col("path"), F.col("length").alias("bytes")))
+    if expected is not None:
+        names = spark.createDataFrame([(n,) for n in expected], "file_name string")
+        found = names.join(found, "file_name", "left")
+    return found.select("file_name", "path", "bytes",
+                        F.col("path").isNotNull().alias("exists"),
+                        F.coalesce(F.col("bytes") > 0, F.lit(False)).alias("non_empty"))
+
+
 def _sql_field(name: str) -> str:
     return (f"CASE WHEN trim(f[p.pos_{name}], ' \t\r\n') IN "
             f"('', 'NA', 'NaN', 'N/A', 'n/a', 'null', 'NULL') THEN NULL "

@@ -113,3 +113,15 @@ def test_text_files_get_line_numbers(spark, tmp_path):
     assert [n for n, _ in got] == list(range(1, 30))
     assert got[0][1] == HEADER and got[-1][1].startswith("2015,1,28,")
     assert landing.parse_flight_lines(lines).where(F.col("day") == 28).count() == 1
+
+
+def test_file_manifest_reports_missing_and_empty(spark, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    (folder / "flights.csv").write_text(HEADER + "\n")
+    (folder / "airlines.csv").write_text("")
+    got = {r.file_name: (r.bytes, r.exists, r.non_empty) for r in landing.file_manifest(
+        spark, str(folder), ["flights.csv", "airlines.csv", "airports.csv"]).collect()}
+    assert got == {"flights.csv": (len(HEADER) + 1, True, True),
+                   "airlines.csv": (0, True, False),
+                   "airports.csv": (None, False, False)}

@@ -181,13 +181,20 @@ def file_manifest(spark: SparkSession, folder: str,
                   expected: list[str] | None = None) -> DataFrame:
     """Audit landed files on storage: one row per file name with bytes, exists and non_empty.
 
-    Files are listed with the ``binaryFile`` source reading only paths and
-    lengths (file contents are never loaded).  With ``expected`` names, each
-    expected name gets a row, missing ones with ``exists`` false.
+    The folder is listed through the cluster's Hadoop file system (paths and
+    lengths only; no file is opened), which also sees zero-byte files -- the
+    file data sources skip those.  With ``expected`` names, each expected name
+    gets a row, missing ones with ``exists`` false.
     """
-    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                     F.col("path"), F.col("length").alias("bytes")))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listing = fs.listFiles(root, True)
+    rows = []
+    while listing.hasNext():
+        status = listing.next()
+        rows.append((status.getPath().getName(), status.getPath().toString(), status.getLen()))
+    found = spark.createDataFrame(rows, "file_name string, path string, bytes bigint")
     if expected is not None:
         names = spark.createDataFrame([(n,) for n in expected], "file_name string")
         found = names.join(found, "file_name", "left")

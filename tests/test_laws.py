@@ -93,7 +93,10 @@ def _split_into_files(df, key, folder: str, parts: int) -> list[str]:
     return paths
 
 
-def test_rollup_stream_restart_counts_each_row_once(spark, star):
+@pytest.mark.parametrize("kind,batch", [("daily", rollups.flights_daily),
+                                        ("monthly", rollups.flights_monthly),
+                                        ("airport", rollups.flights_by_airport)])
+def test_rollup_stream_restart_counts_each_row_once(spark, star, kind, batch):
     flights, _, _ = star
     staging = _fresh("staging")
     files = _split_into_files(flights, F.col("flight_number"), staging, 4)
@@ -104,12 +107,12 @@ def test_rollup_stream_restart_counts_each_row_once(spark, star):
     for i, f in enumerate(files[:2]):
         os.link(f, os.path.join(source, "flights.parquet", f"f{i}.parquet"))
     stream = read_table_stream(spark, source, "flights", FLIGHT_SCHEMA, files_per_batch=1)
-    start_rollup_stream(stream, "daily", ckpt, out).awaitTermination()
+    start_rollup_stream(stream, kind, ckpt, out).awaitTermination()
     for i, f in enumerate(files[2:], start=2):
         os.link(f, os.path.join(source, "flights.parquet", f"f{i}.parquet"))
     stream = read_table_stream(spark, source, "flights", FLIGHT_SCHEMA, files_per_batch=1)
-    start_rollup_stream(stream, "daily", ckpt, out).awaitTermination()
-    assert_same_rows(spark.read.parquet(out).collect(), rollups.flights_daily(flights).collect())
+    start_rollup_stream(stream, kind, ckpt, out).awaitTermination()
+    assert_same_rows(spark.read.parquet(out).collect(), batch(flights).collect())
 
 
 def test_bronze_stream_restart_lands_each_file_once(spark, small_dir):

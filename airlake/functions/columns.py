@@ -90,9 +90,9 @@ def month_label(c: str | Column) -> Column:
 
 
 def month_start(year: str | Column, month: str | Column) -> Column:
-    """First day of the month as a DATE; NULL for an impossible month."""
-    return F.try_make_date(col(year), col(month), F.lit(1)) if hasattr(F, "try_make_date") \
-        else F.make_date(col(year), col(month), F.lit(1))
+    """First day of the month as a DATE; NULL for an impossible month or year."""
+    y, m = col(year), col(month)
+    return F.when(m.between(1, 12) & y.between(1, 9999), F.make_date(y, m, F.lit(1)))
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -125,3 +125,28 @@ def test_file_manifest_reports_missing_and_empty(spark, tmp_path):
     assert got == {"flights.csv": (len(HEADER) + 1, True, True),
                    "airlines.csv": (0, True, False),
                    "airports.csv": (None, False, False)}
+
+
+def test_approximate_quartiles_are_within_rank_error(spark, sf_dir):
+    import math
+
+    from airlake.operators.quantiles import delay_quartiles
+
+    flights = read_table(spark, sf_dir, "flights")
+    got = {r.airline: r for r in delay_quartiles(flights).collect()}
+    values: dict[str, list[float]] = {}
+    for r in flights.select("airline", "arrival_delay").collect():
+        v = r.arrival_delay
+        if v is not None and not math.isnan(v):
+            values.setdefault(r.airline, []).append(v)
+    assert set(got) == set(values)
+    for airline, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[airline].n == n
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
+            v = getattr(got[airline], name)
+            target = math.ceil(q * n)
+            lo = vs.index(v) + 1
+            hi = n - vs[::-1].index(v)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (airline, name, v)

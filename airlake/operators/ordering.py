@@ -17,6 +17,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlake.operators.joins import is_bounded
+from airlake.session import materialize
+
 
 # 2^53: hashes are mapped onto doubles in [0, 1) with this many steps.
 _UNIT = float(2 ** 53)
@@ -36,14 +39,20 @@ def group_offsets(df: DataFrame, group_cols: list[str]) -> DataFrame:
                          .cast("bigint").alias("_group_offset"))
 
 
-def _attach_offsets(df: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Join each row to its group's offset.
+def _offsets_for_join(df: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The offsets table (one row per group), written once and broadcast when its count allows.
 
-    The offsets table has one row per group; Spark's own size checks (the
-    planner's estimate, then adaptive execution's measured size) turn the
-    join into a broadcast when it is small, without an extra counting pass.
+    The planner's size estimate is not trusted to pick the build side: for a
+    small input it may broadcast the rows instead of the offsets.  Past the
+    bound the join shuffles on the group key.
     """
-    return df.join(group_offsets(df, group_cols), on=group_cols, how="inner")
+    offsets = materialize(group_offsets(df, group_cols), "group-offsets")
+    return F.broadcast(offsets) if is_bounded(offsets) else offsets
+
+
+def _attach_offsets(df: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Join each row to its group's offset."""
+    return df.join(_offsets_for_join(df, group_cols), on=group_cols, how="inner")
 
 
 def dense_ids(df: DataFrame, group_cols: list[str], position_col: str,
@@ -66,7 +75,7 @@ def stored_prefix(df: DataFrame, n: int, group_cols: list[str],
     Files that start past the prefix are dropped before their rows are
     joined; no task ever holds more than its own split.
     """
-    offsets = group_offsets(df, group_cols).where(F.col("_group_offset") < n)
+    offsets = _offsets_for_join(df, group_cols).where(F.col("_group_offset") < n)
     joined = df.join(offsets, on=group_cols, how="inner")
     kept = joined.where(F.col("_group_offset") + F.col(position_col) < n)
     return kept.select(*df.columns)

@@ -51,7 +51,8 @@ class Lake:
     def write(self, spark: SparkSession, df: DataFrame, layer: str, table: str,
               partition_by: list[str] | None = None) -> str:
         """Replace a whole table (all partitions) and register it."""
-        writer = df.write.mode("overwrite").option("compression", "snappy")
+        writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                  .option("compression", "snappy"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))

@@ -195,3 +195,15 @@ def test_silver_refuses_null_keys(spark, star):
     with pytest.raises(layers.LoadError):
         layers.silver_build(spark, lake, bad)
     assert not os.path.exists(lake.path("silver", "flights_monthly"))
+
+
+def test_whole_table_write_replaces_every_partition(spark, star):
+    flights, _, _ = star
+    lake = layers.Lake(_fresh("lake"))
+    daily = rollups.flights_daily(flights)
+    lake.write(spark, daily, "silver", "daily_copy", partition_by=["month"])
+    lake.write(spark, daily.where(F.col("month") == 3), "silver", "daily_copy",
+               partition_by=["month"])
+    months = {r.month for r in lake.read(spark, "silver", "daily_copy").select("month").distinct()
+              .collect()}
+    assert months == {3}

@@ -125,32 +125,67 @@ def table_counts(airlines: DataFrame, airports: DataFrame, flights: DataFrame) -
         F.lit(t).alias("table_name"), F.col("rows").cast("bigint")) for t, df in tables.items()])
 
 
+def _one_pass_rules(df: DataFrame, table: str, not_null: list[str],
+                    limits: list[tuple[str, int]],
+                    lookups: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """non_empty, not_null, max_length and foreign_key counts of one table in one scan.
+
+    Foreign keys are looked up by left-joining the distinct dimension codes,
+    broadcast (the caller has checked the dimensions' size), so the fact table
+    is read once for all its rules.
+    """
+    joined, orphan = df, []
+    for i, (col, dim, key) in enumerate(lookups):
+        codes = F.broadcast(dim.select(F.col(key).alias(f"_fk{i}")).where(
+            F.col(f"_fk{i}").isNotNull()).distinct())
+        joined = joined.join(codes, joined[col] == codes[f"_fk{i}"], "left")
+        orphan.append(F.count_if(F.col(col).isNotNull() & F.col(f"_fk{i}").isNull())
+                      .alias(f"fk__{col}"))
+    counts = joined.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"nn__{c}") for c in not_null],
+        *[F.count_if(F.char_length(c) > n).alias(f"len__{c}") for c, n in limits],
+        *orphan)
+    items = ([("non_empty", None, "CASE WHEN rows = 0 THEN 1 ELSE 0 END")]
+             + [("not_null", c, f"`nn__{c}`") for c in not_null]
+             + [("max_length", c, f"`len__{c}`") for c, _ in limits]
+             + [("foreign_key", c, f"`fk__{c}`") for c, _, _ in lookups])
+    pairs = ", ".join(f"'{rule}', {('NULL' if c is None else repr(c))}, CAST({expr} AS BIGINT)"
+                      for rule, c, expr in items)
+    return counts.selectExpr(
+        f"stack({len(items)}, {pairs}) AS (rule, column_name, violations)").select(
+        F.lit(table).alias("table_name"), "rule", F.col("column_name").cast("string"),
+        "violations")
+
+
 def quality_report(airlines: DataFrame, airports: DataFrame, flights: DataFrame) -> DataFrame:
     """Every rule over the three tables in one report.
 
+    Each table is scanned once for its counting rules (and the flights scan
+    also looks up its foreign keys when the dimensions are small enough to
+    broadcast); key uniqueness is a grouped aggregate over each dimension.
     Rules that need a column the table lacks are reported through
     ``required_column`` instead of failing the plan.
     """
     spark = flights.sparkSession
     tables = {"airlines": airlines, "airports": airports, "flights": flights}
     parts = [_schema_rows(spark, tables)]
+    dims_small = is_bounded(airlines) and is_bounded(airports)
+    separate_fks = []
     for t, df in tables.items():
-        parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(t).alias("table_name"), F.lit("non_empty").alias("rule"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.when(F.col("n") == 0, 1).otherwise(0).cast("bigint").alias("violations")))
         cols = [c for c in NOT_NULL_COLUMNS[t] if c in df.columns]
-        if cols:
-            parts.append(null_counts(df, t, cols))
         limits = [(c, n) for c, n in MAX_LENGTHS[t] if c in df.columns]
-        if limits:
-            parts.append(length_counts(df, t, limits))
+        lookups = []
+        if t == "flights":
+            for col, dim, key in FOREIGN_KEYS:
+                if col in df.columns and key in tables[dim].columns:
+                    (lookups if dims_small else separate_fks).append((col, tables[dim], key))
+        parts.append(_one_pass_rules(df, t, cols, limits, lookups))
     for t in ("airlines", "airports"):
         if "iata_code" in tables[t].columns:
             parts.append(primary_key_violations(tables[t], t, "iata_code"))
-    for col, dim, key in FOREIGN_KEYS:
-        if col in flights.columns and key in tables[dim].columns:
-            parts.append(foreign_key_violations(flights, "flights", col, tables[dim], key))
+    for col, dim, key in separate_fks:
+        parts.append(foreign_key_violations(flights, "flights", col, dim, key))
     return _union(parts)
 
 

@@ -8,7 +8,6 @@ Spark's generated code for every row of a probability plot.
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -107,10 +106,6 @@ def chi2_upper_tail_2(x: float) -> float:
     return math.exp(-x / 2.0) if x > 0 else 1.0
 
 
-def normal_quantile(p: float) -> float:
-    return NormalDist().inv_cdf(p)
-
-
 def skew_z(skew: float, n: int) -> float:
     """D'Agostino's normalising transform of the sample skewness."""
     y = skew * math.sqrt((n + 1.0) * (n + 3.0) / (6.0 * (n - 2.0)))

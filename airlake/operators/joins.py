@@ -17,16 +17,12 @@ from airlake.schemas import GOLD_COLUMNS
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``dim`` for broadcast when its row count is within ``max_rows``.
+def is_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows and may be broadcast.
 
-    The count is one small job over the dimension.  Past the bound the
-    DataFrame is returned unchanged and Spark picks a shuffle join.
+    The count is one small job over the (small, or written-once) table.  Past
+    the bound callers leave the join to a shuffle.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def is_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return dim.count() <= max_rows
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake.functions import nan_to_null
+from airlake.operators.prepare import drop_incomplete
 from airlake.functions.distributions import (chi2_upper_tail_2, f_upper_tail, kurtosis_z,
                                              normal_quantile_col, skew_z, t_quantile,
                                              t_two_sided_p)
@@ -34,11 +35,9 @@ TERMS = ["const"] + REGRESSION_FEATURES
 
 
 def regression_frame(gold: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Gold rows not cancelled with the target and all seven features present."""
-    cond = F.col("cancelled") == 0
-    for c in REGRESSION_COLUMNS:
-        cond = cond & nan_to_null(c).isNotNull()
-    return gold.where(cond).select(*REGRESSION_COLUMNS, *(keep or []))
+    """Gold rows not cancelled with the target and all seven features present (NaN is missing)."""
+    kept = drop_incomplete(gold.where(F.col("cancelled") == 0), REGRESSION_COLUMNS)
+    return kept.select(*REGRESSION_COLUMNS, *(keep or []))
 
 
 def describe_frame(gold: DataFrame) -> DataFrame:

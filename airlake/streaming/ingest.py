@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlake.operators import joins
-from airlake.plans.lake import bronze_rows
+from airlake.plans.lake import bronze_rows, loadable_lines
 from airlake.sources.landing import file_checks, lines_from_text_batch
 
 BATCH_COLUMN = "_batch_id"
@@ -32,10 +31,7 @@ def ingest_batch(lines: DataFrame, batch_id: int, bronze_path: str, rejects_path
     """Check the batch's files, write accepted rows to Bronze and rejected files to rejects."""
     status = file_checks(lines).cache()
     try:
-        loaded = status.where(F.col("status") == "loaded").select("file_name")
-        if joins.is_bounded(loaded):
-            loaded = F.broadcast(loaded)
-        accepted = lines.join(loaded, "file_name", "left_semi")
+        accepted = loadable_lines(lines, status)
         _write_partition(bronze_rows(accepted), bronze_path, batch_id)
         rejected = status.where(F.col("status") == "rejected").select("file_name", "reason")
         _write_partition(rejected, rejects_path, batch_id)

@@ -150,3 +150,40 @@ def test_approximate_quartiles_are_within_rank_error(spark, sf_dir):
             lo = vs.index(v) + 1
             hi = n - vs[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (airline, name, v)
+
+
+def test_normalize_names(spark):
+    from airlake.operators.prepare import normalize_names
+
+    df = spark.createDataFrame([(1, 2)], "` YEAR ` int, `Month` int")
+    assert normalize_names(df).columns == ["year", "month"]
+    clash = spark.createDataFrame([(1, 2)], "`a` int, `A ` int")
+    try:
+        normalize_names(clash)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("colliding names were accepted")
+
+
+def test_text_file_stream_lands_whole_files(spark, tmp_path):
+    from airlake.plans.lake import bronze_rows
+    from airlake.streaming import ingest
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join([HEADER, "2015,1,1,AA,LAX,JFK,5,0600",
+                                             "2015,1,2,AA,LAX,JFK,7,0700"]) + "\n")
+    (folder / "b.csv").write_text("\n".join([HEADER, "2015,1,3,,LAX,JFK,5,0600"]) + "\n")
+    work = tmp_path / "work"
+    query = ingest.start_bronze_stream(landing.text_lines_stream(spark, str(folder)),
+                                       str(work / "ckpt"), str(work / "bronze"),
+                                       str(work / "rejects"), text_files=True)
+    query.awaitTermination()
+    got = ingest.read_bronze(spark, str(work / "bronze"))
+    want = bronze_rows(landing.lines_from_text_files(spark, str(folder))
+                       .where(F.col("file_name").endswith("a.csv")))
+    assert sorted((r.day, r.departure_delay) for r in got.collect()) == \
+        sorted((r.day, r.departure_delay) for r in want.collect()) == [(1, 5.0), (2, 7.0)]
+    rejects = ingest.read_rejects(spark, str(work / "rejects")).collect()
+    assert [(r.file_name.endswith("b.csv"), r.reason) for r in rejects] == [(True, "null_key")]

@@ -186,6 +186,10 @@ def test_relational_load_is_all_or_nothing(spark, star):
     result = layers.relational_load(spark, lake, airlines, clean_airports, clean, ids).collect()
     assert all(r.loaded for r in result)
     assert lake.read(spark, "relational", "flights").count() == clean.count()
+    ids = flights.withColumn("id", F.monotonically_increasing_id() + 1)
+    again = layers.relational_load(spark, lake, airlines, airports, flights, ids).collect()
+    assert all(not r.loaded for r in again)
+    assert lake.read(spark, "relational", "flights").count() == clean.count()
 
 
 def test_silver_refuses_null_keys(spark, star):

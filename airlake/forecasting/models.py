@@ -552,7 +552,12 @@ def theta_forecast(y: np.ndarray, h: int, m: int = 12, level: float = 90.0) -> F
     steps = np.arange(1, h + 1, dtype=float)
     mean = lvl + c * ((1 - alpha) ** n * a + ((steps - 1) + (1 - (1 - alpha) ** (n + 1)) / alpha) * b)
     sigma2 = mse * n / max(n - k, 1)
-    var = sigma2 * (1.0 + (steps - 1) * alpha * alpha)
+    # Innovation variance of the smoothed level, plus the estimation variance of
+    # the trend slope carried by the drift term.
+    drift_weight = c * ((steps - 1) + (1 - (1 - alpha) ** (n + 1)) / alpha)
+    t = np.arange(1, n + 1, dtype=float)
+    slope_var = sigma2 / max(float(((t - t.mean()) ** 2).sum()), 1e-12)
+    var = sigma2 * (1.0 + (steps - 1) * alpha * alpha) + drift_weight ** 2 * slope_var
     half = z_value(level) * np.sqrt(var)
     lo, hi = mean - half, mean + half
     if seasonal:

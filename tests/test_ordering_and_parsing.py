@@ -187,3 +187,22 @@ def test_text_file_stream_lands_whole_files(spark, tmp_path):
         sorted((r.day, r.departure_delay) for r in want.collect()) == [(1, 5.0), (2, 7.0)]
     rejects = ingest.read_rejects(spark, str(work / "rejects")).collect()
     assert [(r.file_name.endswith("b.csv"), r.reason) for r in rejects] == [(True, "null_key")]
+
+
+def test_prefix_and_ids_across_several_files(spark, small_dir, tmp_path):
+    out = str(tmp_path / "flights.parquet")
+    read_table(spark, small_dir, "flights").repartition(3).write.parquet(out)
+    flights = with_stored_position(spark.read.parquet(out))
+    n = 1500
+    got = ordering.stored_prefix(flights, n, [SOURCE_FILE], SOURCE_ROW) \
+        .orderBy(SOURCE_FILE, SOURCE_ROW).select("flight_number", "tail_number").collect()
+    files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    rows = []
+    for f in files:
+        t = pq.read_table(os.path.join(out, f))
+        rows += list(zip(t.column("flight_number").to_pylist(), t.column("tail_number").to_pylist()))
+    assert [(r.flight_number, r.tail_number) for r in got] == rows[:n]
+    ids = ordering.dense_ids(flights, [SOURCE_FILE], SOURCE_ROW)
+    by_id = [(r.flight_number, r.tail_number) for r in ids.orderBy("id")
+             .select("flight_number", "tail_number").collect()]
+    assert by_id == rows

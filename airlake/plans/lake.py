@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from airlake.functions import clip_lower, nan_to_null
 from airlake.operators import joins, quality, rollups
 from airlake.operators.prepare import conform_schema
-from airlake.schemas import (AIRLINE_SCHEMA, AIRPORT_SCHEMA, BRONZE_FLIGHT_SCHEMA, GOLD_COLUMNS,
+from airlake.schemas import (AIRLINE_SCHEMA, AIRPORT_SCHEMA, BRONZE_FLIGHT_SCHEMA, FOREIGN_KEYS,
+                             GOLD_COLUMNS, MAX_LENGTHS, NOT_NULL_COLUMNS,
                              RELATIONAL_FLIGHT_COLUMNS, SILVER_INPUT_COLUMNS, SILVER_NOT_NULL)
 from airlake.session import materialize
 from airlake.sources.landing import file_checks, header_positions, parse_flight_lines
@@ -293,8 +294,10 @@ def relational_load(spark: SparkSession, lake: Lake, airlines: DataFrame, airpor
 
     The quality report must be clean; otherwise nothing is written and every
     table reports ``loaded = false``.  Tables go to the lake's ``relational``
-    layer, or to a JDBC database when ``jdbc_url`` is given (keys and column
-    types are declared there).  Returns ``(table_name, rows, loaded)``.
+    layer, or to a JDBC database when ``jdbc_url`` is given: there the tables
+    are dropped and recreated from :func:`relational_ddl` (types, lengths,
+    NOT NULL, primary and foreign keys) and loaded dimensions first, one
+    batched insert stream per partition.  Returns ``(table_name, rows, loaded)``.
     """
     report = quality.quality_report(airlines, airports, flights)
     clean = not quality.violated_rules(report)
@@ -304,6 +307,8 @@ def relational_load(spark: SparkSession, lake: Lake, airlines: DataFrame, airpor
               ("flights", facts)]
     counts = {name: df.count() for name, df in tables}
     if clean:
+        if jdbc_url:
+            _jdbc_recreate(spark, jdbc_url, jdbc_properties or {})
         for name, df in tables:
             if jdbc_url:
                 _jdbc_write(df, jdbc_url, name, jdbc_properties or {})
@@ -313,20 +318,65 @@ def relational_load(spark: SparkSession, lake: Lake, airlines: DataFrame, airpor
     return spark.createDataFrame(rows, "table_name string, rows bigint, loaded boolean")
 
 
-_JDBC_TYPES = {
-    "airlines": "iata_code VARCHAR(10), airline VARCHAR(100)",
-    "airports": "iata_code VARCHAR(10), airport VARCHAR(200), city VARCHAR(100), "
-                "state VARCHAR(50), country VARCHAR(50)",
-    "flights": "airline VARCHAR(10), flight_number VARCHAR(10), tail_number VARCHAR(10), "
-               "origin_airport VARCHAR(10), destination_airport VARCHAR(10), "
-               "scheduled_departure VARCHAR(10), scheduled_arrival VARCHAR(10), "
-               "cancellation_reason VARCHAR(5)",
-}
+def _sql_type(table: str, field) -> str:
+    lengths = dict(MAX_LENGTHS.get(table, []))
+    if field.name in lengths:
+        return f"VARCHAR({lengths[field.name]})"
+    return {"string": "VARCHAR(255)", "int": "INTEGER", "bigint": "BIGINT",
+            "double": "DOUBLE PRECISION"}[field.dataType.simpleString()]
+
+
+def relational_ddl() -> list[tuple[str, str]]:
+    """``(table, CREATE TABLE statement)`` for the relational copy, dimensions first.
+
+    Column types and lengths, NOT NULL columns, primary keys and the three
+    foreign keys of flights follow the declared schemas and quality rules.
+    """
+    from pyspark.sql import types as T
+    flights_schema = T.StructType([T.StructField("id", T.LongType(), False)] + [
+        f for f in BRONZE_FLIGHT_SCHEMA.fields if f.name in RELATIONAL_FLIGHT_COLUMNS])
+    schemas = {"airlines": AIRLINE_SCHEMA, "airports": AIRPORT_SCHEMA,
+               "flights": flights_schema}
+    keys = {"airlines": "iata_code", "airports": "iata_code", "flights": "id"}
+    out = []
+    for table, schema in schemas.items():
+        cols = []
+        for f in schema.fields:
+            spec = f"{f.name} {_sql_type(table, f)}"
+            if f.name == keys[table]:
+                spec += " PRIMARY KEY"
+            elif f.name in NOT_NULL_COLUMNS.get(table, []):
+                spec += " NOT NULL"
+            cols.append(spec)
+        if table == "flights":
+            cols += [f"FOREIGN KEY ({col}) REFERENCES {dim} ({key})"
+                     for col, dim, key in FOREIGN_KEYS]
+        out.append((table, f"CREATE TABLE {table} ({', '.join(cols)})"))
+    return out
+
+
+def _jdbc_recreate(spark: SparkSession, url: str, properties: dict) -> None:
+    """Drop (facts first) and recreate (dimensions first) the typed, keyed tables."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        statement = conn.createStatement()
+        for table in ("flights", "airports", "airlines"):
+            try:
+                statement.executeUpdate(f"DROP TABLE {table}")
+            except Exception:
+                pass
+        for _, ddl in relational_ddl():
+            statement.executeUpdate(ddl)
+    finally:
+        conn.close()
 
 
 def _jdbc_write(df: DataFrame, url: str, table: str, properties: dict) -> None:
-    (df.write.format("jdbc").mode("overwrite")
+    (df.write.format("jdbc").mode("append")
      .option("url", url).option("dbtable", table)
-     .option("createTableColumnTypes", _JDBC_TYPES[table])
      .option("batchsize", "10000")
      .options(**properties).save())

@@ -211,3 +211,15 @@ def test_whole_table_write_replaces_every_partition(spark, star):
     months = {r.month for r in lake.read(spark, "silver", "daily_copy").select("month").distinct()
               .collect()}
     assert months == {3}
+
+
+def test_relational_ddl_declares_keys_and_lengths():
+    ddl = dict(layers.relational_ddl())
+    assert list(ddl) == ["airlines", "airports", "flights"]
+    assert "iata_code VARCHAR(10) PRIMARY KEY" in ddl["airlines"]
+    assert "airport VARCHAR(200) NOT NULL" in ddl["airports"]
+    flights = ddl["flights"]
+    assert "id BIGINT PRIMARY KEY" in flights and "diverted" not in flights
+    assert "cancellation_reason VARCHAR(5)" in flights
+    assert "FOREIGN KEY (origin_airport) REFERENCES airports (iata_code)" in flights
+    assert flights.count("FOREIGN KEY") == 3

@@ -47,39 +47,91 @@ def describe_frame(gold: DataFrame) -> DataFrame:
 
 
 SUMMARY_ROWS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def exact_quantiles(frame: DataFrame, columns: list[str], qs: list[float] = QUARTILES,
+                    buckets: int = 64) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles by linear interpolation at position (n - 1) * q of each column.
+
+    Nothing holds a column's values in one place: values are counted per
+    distinct value (combined map-side), the counts are range-partitioned on
+    (column, value) and given running totals inside each bucket plus the
+    totals of the buckets before it, and only the few rows that sit at the
+    wanted ranks (two per column and quantile) come back to interpolate.
+    """
+    spark = frame.sparkSession
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    long = frame.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, v)")
+    long = long.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = long.groupBy("name", "v").agg(F.count(F.lit(1)).alias("c"))
+    tagged = materialize(_bucketed(counts, [F.asc("name"), F.asc("v")], buckets),
+                         "quantile-values")
+    totals = {r["name"]: r["n"] for r in tagged.groupBy("name").agg(
+        F.sum("c").alias("n")).collect()}
+    w_in = Window.partitionBy("_bucket", "name").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = tagged.select("_bucket", "name", "v", "c",
+                          F.coalesce(F.sum("c").over(w_in), F.lit(0)).alias("_local"))
+    per_bucket = tagged.groupBy("_bucket", "name").agg(F.sum("c").alias("_bc"))
+    w_b = Window.partitionBy("name").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_bucket", "name", F.coalesce(F.sum("_bc").over(w_b), F.lit(0))
+                                .alias("_boff"))
+    ranked = local.join(F.broadcast(offsets), ["_bucket", "name"]).select(
+        "name", "v", "c", (F.col("_boff") + F.col("_local")).alias("before"))
+    targets = []
+    for name, n in totals.items():
+        for q in qs:
+            pos = (n - 1) * q
+            targets += [(name, int(math.floor(pos))), (name, int(math.ceil(pos)))]
+    if not targets:
+        return {(c, q): None for c in columns for q in qs}
+    wanted = F.broadcast(spark.createDataFrame(sorted(set(targets)), "t_name string, k bigint"))
+    hits = ranked.join(wanted, (ranked["name"] == wanted["t_name"])
+                       & (wanted["k"] >= ranked["before"])
+                       & (wanted["k"] < ranked["before"] + ranked["c"]))
+    value_at = {(r["name"], r["k"]): r["v"] for r in hits.select("name", "k", "v").collect()}
+    out = {}
+    for c in columns:
+        n = totals.get(c)
+        for q in qs:
+            if not n:
+                out[(c, q)] = None
+                continue
+            pos = (n - 1) * q
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            v_lo, v_hi = value_at[(c, lo)], value_at[(c, hi)]
+            out[(c, q)] = v_lo + (pos - lo) * (v_hi - v_lo)
+    return out
 
 
 def describe_numeric(frame: DataFrame, columns: list[str] = REGRESSION_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per column.
 
-    One aggregate pass.  The quartiles are exact: Spark's ``percentile`` keeps
-    one counter per distinct value and merges them map-side, so its memory
-    follows the number of distinct values, not of rows.
+    The moments and extremes are one aggregate pass; the quartiles are exact
+    and distributed (:func:`exact_quantiles`), so no task ever gathers a
+    column's distinct values.
     """
     aggs = []
     for c in columns:
         v = nan_to_null(c)
-        aggs += [F.count(v).cast("double").alias(f"{c}__count"),
-                 F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"),
-                 F.min(v).alias(f"{c}__min"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
+        aggs += [F.count(v).cast("double").alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
+                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
                  F.max(v).alias(f"{c}__max")]
-    one = frame.agg(*aggs)
-    stat = {
-        "count": lambda c: F.col(f"{c}__count"),
-        "mean": lambda c: F.col(f"{c}__mean"),
-        "std": lambda c: F.col(f"{c}__std"),
-        "min": lambda c: F.col(f"{c}__min"),
-        "25%": lambda c: F.col(f"{c}__q")[0],
-        "50%": lambda c: F.col(f"{c}__q")[1],
-        "75%": lambda c: F.col(f"{c}__q")[2],
-        "max": lambda c: F.col(f"{c}__max"),
-    }
-    rows = F.array(*[F.struct(F.lit(s).alias("summary"),
-                              *[stat[s](c).cast("double").alias(c) for c in columns])
-                     for s in SUMMARY_ROWS])
-    return one.select(F.inline(rows))
+    moments = frame.agg(*aggs).first()
+    quartiles = exact_quantiles(frame, columns)
+    labels = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+    rows = []
+    for s in SUMMARY_ROWS:
+        if s in labels:
+            vals = [quartiles[(c, labels[s])] for c in columns]
+        else:
+            key = {"count": "count", "mean": "mean", "std": "std", "min": "min", "max": "max"}[s]
+            vals = [moments[f"{c}__{key}"] for c in columns]
+        rows.append((s, *[None if v is None else float(v) for v in vals]))
+    schema = "summary string, " + ", ".join(f"{c} double" for c in columns)
+    return frame.sparkSession.createDataFrame(rows, schema)
 
 
 # --- the fit ----------------------------------------------------------------------------

@@ -167,3 +167,16 @@ def test_series_fill_missing_months(spark):
     assert got[("B", "2015-03-01")] == 0.0
     assert got[(series.OVERALL_ID, "2015-01-01")] == 2.0
     assert len(got) == 9
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=3000)
+    b = np.round(rng.exponential(size=3000), 1)
+    rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = regression.exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.9, 1.0], buckets=5)
+    bb = np.array([y for _, y in rows if y is not None])
+    for q in (0.0, 0.25, 0.5, 0.9, 1.0):
+        assert math.isclose(got[("a", q)], float(np.quantile(a, q)), rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(got[("b", q)], float(np.quantile(bb, q)), rel_tol=1e-12, abs_tol=1e-12)

@@ -33,8 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     and is returned unchanged; only an input with fewer partitions than the
     default parallelism (a single small file, say) is redistributed.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep Spark's own split sizes.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def with_stored_position(df: DataFrame) -> DataFrame:

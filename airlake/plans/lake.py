@@ -209,10 +209,16 @@ def check_silver_keys(state: DataFrame) -> None:
         raise LoadError(f"Silver input has NULL keys: {nulls}")
 
 
-def write_daily_partitions(spark: SparkSession, lake: Lake, daily: DataFrame) -> None:
-    """Write the daily rollup by month, replacing only the months present in ``daily``."""
+def write_daily_partitions(spark: SparkSession, lake: Lake, daily: DataFrame,
+                           partition_by: tuple[str, ...] = ("month",)) -> None:
+    """Write the daily rollup partitioned by ``partition_by``, replacing only the partitions present.
+
+    The default partitions by month alone, so equal
+    months of different years share a partition; pass ``("year", "month")``
+    for a lake that holds several years.
+    """
     (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy("month")
+     .option("compression", "snappy").partitionBy(*partition_by)
      .parquet(lake.path("silver", "flights_daily")))
     lake.register(spark, "silver", "flights_daily", partitioned=True)
 

@@ -79,11 +79,13 @@ def bronze_ingest(spark: SparkSession, lake: Lake, lines: DataFrame, airlines: D
     written.  The status table is small (one row per file) and is
     written once so the decision and the returned rows are the same data.
     """
-    status = materialize(file_checks(lines), "file-status")
+    headers = materialize(header_positions(lines), "file-headers")
+    status = materialize(file_checks(lines, headers), "file-status")
     rejected = status.where(F.col("status") == "rejected").count()
     dims_ok = airlines.limit(1).count() > 0 and airports.limit(1).count() > 0
     if rejected == 0 and dims_ok:
-        lake.write(spark, bronze_rows(lines), "bronze", "flights")
+        shared = F.broadcast(headers) if joins.is_bounded(headers) else headers
+        lake.write(spark, bronze_rows(lines, shared), "bronze", "flights")
         lake.write(spark, conform_schema(airlines, AIRLINE_SCHEMA), "bronze", "airlines")
         lake.write(spark, conform_schema(airports, AIRPORT_SCHEMA), "bronze", "airports")
     return status

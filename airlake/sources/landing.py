@@ -96,22 +96,29 @@ def landing_manifest(lines: DataFrame) -> DataFrame:
                       (F.col("lines") > 1).alias("has_data"))
 
 
-def file_checks(lines: DataFrame) -> DataFrame:
+def file_checks(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per landed file: status 'loaded' or 'rejected', data lines, and the first failing reason.
 
     Reasons, in order: 'no_data' (nothing after the header); 'missing_column'
     (the header lacks a key column); 'null_key' (a key field is empty or a
     missing-value token); 'not_numeric' (a year, month or day field is not a
-    number).  One grouped aggregate per file, combined map-side.
+    number).  One grouped aggregate per file, combined map-side.  ``headers``
+    may pass a written header table (:func:`header_positions`) shared with the
+    parse of the same lines.
     """
-    positions = header_positions(lines)
+    positions = header_positions(lines) if headers is None else headers
     has_keys = None
     for name in FLIGHT_KEY_COLUMNS:
         present = F.col(f"_pos_{name}") > 0
         has_keys = present if has_keys is None else has_keys & present
-    headers = headers_for_join(positions.select(
-        "file_name", has_keys.alias("_has_keys"), *[f"_pos_{n}" for n in FLIGHT_KEY_COLUMNS]))
-    data = spread(lines.where(F.col("line_no") > HEADER_LINE)).join(headers, "file_name", "inner")
+    key_positions = positions.select(
+        "file_name", has_keys.alias("_has_keys"), *[f"_pos_{n}" for n in FLIGHT_KEY_COLUMNS])
+    if headers is None:
+        key_positions = headers_for_join(key_positions)
+    elif is_bounded(key_positions):
+        key_positions = F.broadcast(key_positions)
+    data = spread(lines.where(F.col("line_no") > HEADER_LINE)).join(key_positions, "file_name",
+                                                                      "inner")
     fields = F.split("line", ",", -1)
     null_key = None
     for name in FLIGHT_KEY_COLUMNS:
@@ -127,7 +134,7 @@ def file_checks(lines: DataFrame) -> DataFrame:
         F.count_if(null_key).alias("_null_key"),
         F.count_if(not_numeric).alias("_not_numeric"))
     files = lines.select("file_name").distinct()
-    joined = (files.join(headers.select("file_name", "_has_keys"), "file_name", "left")
+    joined = (files.join(key_positions.select("file_name", "_has_keys"), "file_name", "left")
               .join(per_file, "file_name", "left"))
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
     reason = (F.when(data_lines == 0, F.lit("no_data"))

@@ -14,7 +14,7 @@ import inspect
 import sys
 
 from airlake.plans import forecasts, loads, models, reports, streams
-from airlake.session import build_session
+from airlake.session import build_session, remove_intermediates
 
 
 def available_jobs() -> dict:
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    remove_intermediates(spark)
     return 0
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions import month_start, route_label
+from airlake.session import materialize
 
 OVERALL_ID = "vuelos_mensuales"
 DEFAULT_CUTOFF = dt.date(2015, 9, 1)
@@ -56,8 +57,9 @@ def fill_months(counts: DataFrame, lo: dt.date | None = None,
 
 def monthly_series(flights: DataFrame) -> DataFrame:
     """One series per carrier code plus one over all flights, zero-filled over the data's months."""
-    per_carrier = series_counts(flights, F.col("airline"))
-    overall = series_counts(flights, F.lit(OVERALL_ID))
+    per_carrier = materialize(series_counts(flights, F.col("airline")), "monthly-counts")
+    overall = per_carrier.groupBy("ds").agg(F.sum("y").alias("y")).select(
+        F.lit(OVERALL_ID).alias("unique_id"), "ds", "y")
     return fill_months(per_carrier.unionByName(overall))
 
 

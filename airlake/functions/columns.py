@@ -62,9 +62,9 @@ def parse_whole_int(c: str | Column, trimmed: bool = False) -> Column:
 
 
 def clock_value(c: str | Column) -> Column:
-    """Integer value of an HHMM clock text (605 equals 0605); NULL when not a number."""
+    """Whole value of an HHMM clock text (605 and 605.0 equal 0605); NULL when not a number."""
     t = trim_field(c)
-    return F.when(t.rlike(r"^[0-9]{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,6)").cast("decimal(32,0)"))
 
 
 def route_label(origin: str | Column, destination: str | Column) -> Column:

@@ -1,6 +1,6 @@
 """Star-schema joins: carrier lookup and the denormalised Gold rows.
 
-Dimensions are broadcast only after their row count has been checked
+Dimensions are broadcast only after their size in bytes has been checked
 against a bound.  A dimension above the bound is joined by a shuffle, where
 adaptive execution still splits a skewed hub airport.
 """
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from airlake.functions import nan_to_null
 from airlake.schemas import GOLD_COLUMNS
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table, in bytes of its values written out as text, that is shipped whole to every task.
+BROADCAST_BYTE_LIMIT = 100_000_000
 
 
-def is_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows and may be broadcast.
+def is_bounded(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``dim`` has at most ``max_bytes`` bytes and may be broadcast.
 
-    The count is one small job over the (small, or written-once) table.  Past
+    Measuring is one small job over the (small, or written-once) table.  Past
     the bound callers leave the join to a shuffle.
     """
-    return dim.count() <= max_rows
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def with_carrier(flights: DataFrame, airlines: DataFrame, how: str = "inner",

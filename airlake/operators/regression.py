@@ -51,7 +51,7 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 
 def exact_quantiles(frame: DataFrame, columns: list[str], qs: list[float] = QUARTILES,
-                    buckets: int = 64) -> dict[tuple[str, float], float | None]:
+                    buckets: int | None = None) -> dict[tuple[str, float], float | None]:
     """Exact quantiles by linear interpolation at position (n - 1) * q of each column.
 
     Nothing holds a column's values in one place: values are counted per
@@ -113,6 +113,7 @@ def describe_numeric(frame: DataFrame, columns: list[str] = REGRESSION_COLUMNS)
     and distributed (:func:`exact_quantiles`), so no task ever gathers a
     column's distinct values.
     """
+    frame = materialize(frame.select(*columns), "described-columns")
     aggs = []
     for c in columns:
         v = nan_to_null(c)
@@ -163,9 +164,11 @@ def _unpack(row, p: int) -> tuple[int, np.ndarray, np.ndarray, float]:
 def min_norm_solve(xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minimum-norm least-squares coefficients and pinv(X'X).
 
-    The system is equilibrated (unit diagonal) before the pseudo-inverse, and
-    eigenvalues below a relative tolerance count as zero, so a duplicated or
-    constant feature gives the minimum-norm solution instead of noise.
+    The system is scaled to a unit diagonal first, so that columns of very
+    different size keep their precision, and eigenvalues below a relative
+    tolerance count as zero.  What the scaled solution has in the directions
+    that the design cannot tell apart is then taken out, which leaves the
+    shortest coefficients in the columns' own units.
     """
     d = np.sqrt(np.diag(xtx))
     d[d == 0] = 1.0
@@ -173,8 +176,10 @@ def min_norm_solve(xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.nda
     w, v = np.linalg.eigh(scaled)
     tol = max(w.max(), 0.0) * len(w) * 1e-13
     inv_w = np.array([1.0 / x if x > tol else 0.0 for x in w])
-    pinv_scaled = (v * inv_w) @ v.T
-    pinv = pinv_scaled / np.outer(d, d)
+    inverse = (v * inv_w) @ v.T / np.outer(d, d)
+    free, _ = np.linalg.qr(v[:, w <= tol] / d[:, None])
+    seen = np.eye(len(d)) - free @ free.T
+    pinv = seen @ inverse @ seen
     return pinv @ xty, pinv
 
 
@@ -282,11 +287,18 @@ def fitted_value_range(residuals: DataFrame) -> DataFrame:
 
 
 def _bucketed(df: DataFrame, order: list[Column], buckets: int) -> DataFrame:
-    """Range-partition on the order key and tag each row with its bucket number."""
-    return df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
+    """Range-partition on the order key and tag each row with its bucket number.
+
+    Without a number of buckets there are as many as the session's shuffles have
+    partitions, less those that adaptive execution merges for being small.
+    """
+    ranged = (df.repartitionByRange(*order) if buckets is None
+              else df.repartitionByRange(buckets, *order))
+    return ranged.withColumn("_bucket", F.spark_partition_id())
 
 
-def durbin_watson(residuals: DataFrame, order_cols: list[str], buckets: int = 64) -> float:
+def durbin_watson(residuals: DataFrame, order_cols: list[str],
+                  buckets: int | None = None) -> float:
     """Sum of squared successive residual differences over the sum of squared residuals.
 
     Rows with an equal order key have equal residuals, so they collapse into
@@ -348,7 +360,8 @@ def ols_diagnostics(spark, residuals: DataFrame, fit: OlsFit,
 _QQ_CHUNK = 1 << 20
 
 
-def residual_qq(residuals: DataFrame, buckets: int = 64, n: int | None = None) -> DataFrame:
+def residual_qq(residuals: DataFrame, buckets: int | None = None,
+                n: int | None = None) -> DataFrame:
     """Sorted residuals against normal quantiles, with the least-squares line and r.
 
     Distinct residual values are counted and given running offsets through
@@ -380,8 +393,9 @@ def residual_qq(residuals: DataFrame, buckets: int = 64, n: int | None = None) -
     m = (F.when(F.col("i") == n, F.lit(m_n))
          .when(F.col("i") == 1, F.lit(1.0 - m_n))
          .otherwise((F.col("i") - F.lit(0.3175)) / F.lit(n + 0.365)))
-    plot = positions.select(F.col("i").cast("bigint").alias("i"), "residual",
-                            normal_quantile_col(m).alias("theoretical"))
+    plot = materialize(positions.select(F.col("i").cast("bigint").alias("i"), "residual",
+                                        normal_quantile_col(m).alias("theoretical")),
+                       "probability-plot")
     line = plot.agg(F.regr_slope("residual", "theoretical").alias("slope"),
                     F.regr_intercept("residual", "theoretical").alias("intercept"),
                     F.corr("residual", "theoretical").alias("r")).first()

@@ -40,10 +40,11 @@ LIMIT 10
 
 def top_cancellation_rates(flights: DataFrame, airlines: DataFrame, k: int = 5) -> DataFrame:
     """The k carriers with the highest cancelled share, ranked after rounding to 2 places."""
-    matched = with_carrier(flights.select("airline", "cancelled"), airlines)
-    per = matched.groupBy("airline", "airline_name").agg(
-        F.count(F.lit(1)).alias("total_vuelos"),
-        F.sum("cancelled").alias("total_cancelaciones"))
+    per_code = flights.groupBy("airline").agg(F.count(F.lit(1)).alias("vuelos"),
+                                              F.sum("cancelled").alias("cancelaciones"))
+    per = with_carrier(per_code, airlines).groupBy("airline", "airline_name").agg(
+        F.sum("vuelos").alias("total_vuelos"),
+        F.sum("cancelaciones").alias("total_cancelaciones"))
     pct = exact_round_ratio(F.col("total_cancelaciones") * F.lit(100), F.col("total_vuelos"))
     ranked = per.withColumn("pct_cancelados", pct)
     return (ranked.orderBy(F.desc_nulls_last("pct_cancelados"), F.asc("airline"),

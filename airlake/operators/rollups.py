@@ -1,12 +1,9 @@
-"""Silver punctuality rollups as additive states.
+"""Silver punctuality rollups.
 
-Each rollup is built in two steps: a *state* of sums and counts per key,
-then a *finish* that divides.  The state is additive, so
-
-* one ``groupBy`` gives the rollup of a table (Spark combines map-side, so a
-  hub airport holding a tenth of the rows is pre-reduced in every task);
-* states of separately loaded batches merge by summing (``merge_states``);
-* a streaming aggregation keeps exactly this state in its state store.
+``TALLIES`` says once what is added up over flights; ``DAILY``, ``MONTHLY`` and ``BY_AIRPORT`` say
+which keys a rollup has and how its columns follow from the sums.  Sums over any finer keys -- a
+batch, a day and carrier, a streaming state -- can be added up again, so tables, batches and streams
+all use the same two functions, :func:`tally` and :meth:`Rollup.of`.
 
 NULL keys form their own group, NaN counts as NULL, nothing is rounded.
 """
@@ -14,108 +11,70 @@ NULL keys form their own group, NaN counts as NULL, nothing is rounded.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.functions import clip_lower, nan_to_null, safe_ratio
-
-DAILY_KEYS = ["year", "month", "day"]
-MONTHLY_KEYS = ["month", "airline"]
-AIRPORT_KEYS = ["origin_airport"]
-
-DAILY_STATE = ["total_flights", "total_delayed", "total_cancelled", "dep_delay_sum",
-               "dep_delay_count", "arr_delay_sum", "arr_delay_count"]
-MONTHLY_STATE = ["total_flights", "total_delayed", "total_cancelled", "arr_delay_sum",
-                 "arr_delay_count", "on_time_count"]
-AIRPORT_STATE = ["total_departures", "total_delayed", "total_cancelled", "dep_delay_sum",
-                 "dep_delay_count", "weather_delay_minutes", "total_delay_minutes"]
-
-
-def _flags(df: DataFrame) -> dict[str, Column]:
-    dep = nan_to_null("departure_delay")
-    arr = nan_to_null("arrival_delay")
-    kept = F.coalesce(F.col("cancelled"), F.lit(0)) != 1
-    return {
-        "dep": dep,
-        "arr": arr,
-        "delayed": F.count_if(dep > 0),
-        "cancelled": F.count_if(F.col("cancelled") == 1),
-        "dep_kept": F.when(kept, dep),
-        "arr_kept": F.when(kept, arr),
-    }
-
-
-def daily_state(flights: DataFrame, keys: list[str] = DAILY_KEYS) -> DataFrame:
-    """Per day: rows, delayed, cancelled, and sum/count of delays of flights not cancelled."""
-    f = _flags(flights)
-    return flights.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        f["delayed"].alias("total_delayed"),
-        f["cancelled"].alias("total_cancelled"),
-        F.sum(f["dep_kept"]).alias("dep_delay_sum"),
-        F.count(f["dep_kept"]).alias("dep_delay_count"),
-        F.sum(f["arr_kept"]).alias("arr_delay_sum"),
-        F.count(f["arr_kept"]).alias("arr_delay_count"),
-    )
-
-
-def finish_daily(state: DataFrame, keys: list[str] = DAILY_KEYS) -> DataFrame:
-    return state.select(
-        *keys, "total_flights", "total_delayed", "total_cancelled",
-        safe_ratio("dep_delay_sum", "dep_delay_count").alias("avg_departure_delay"),
-        safe_ratio("arr_delay_sum", "arr_delay_count").alias("avg_arrival_delay"))
-
-
-def monthly_state(flights: DataFrame, keys: list[str] = MONTHLY_KEYS) -> DataFrame:
-    """Per month and carrier: rows, delayed, cancelled, arrival delay sum/count, on-time rows."""
-    f = _flags(flights)
-    return flights.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        f["delayed"].alias("total_delayed"),
-        f["cancelled"].alias("total_cancelled"),
-        F.sum(f["arr"]).alias("arr_delay_sum"),
-        F.count(f["arr"]).alias("arr_delay_count"),
-        F.count_if(f["arr"] <= 15).alias("on_time_count"),
-    )
-
-
-def finish_monthly(state: DataFrame, keys: list[str] = MONTHLY_KEYS) -> DataFrame:
-    return state.select(
-        *keys, "total_flights", "total_delayed", "total_cancelled",
-        safe_ratio("arr_delay_sum", "arr_delay_count").alias("avg_arrival_delay"),
-        safe_ratio(F.col("on_time_count") * F.lit(100.0), "total_flights").alias("on_time_pct"))
-
-
-def airport_state(flights: DataFrame, keys: list[str] = AIRPORT_KEYS) -> DataFrame:
-    """Per origin: rows, delayed, cancelled, departure delay sum/count, weather and positive delay minutes."""
-    f = _flags(flights)
-    return flights.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_departures"),
-        f["delayed"].alias("total_delayed"),
-        f["cancelled"].alias("total_cancelled"),
-        F.sum(f["dep_kept"]).alias("dep_delay_sum"),
-        F.count(f["dep_kept"]).alias("dep_delay_count"),
-        F.sum(F.coalesce(nan_to_null("weather_delay"), F.lit(0.0))).alias("weather_delay_minutes"),
-        F.sum(clip_lower(f["dep"])).alias("total_delay_minutes"),
-    )
-
-
-def finish_airport(state: DataFrame, keys: list[str] = AIRPORT_KEYS) -> DataFrame:
-    share = F.when(F.col("total_delay_minutes") == 0, F.lit(0.0)).otherwise(
-        safe_ratio(F.col("weather_delay_minutes") * F.lit(100.0), "total_delay_minutes"))
-    return state.select(
-        *keys, "total_departures", "total_delayed", "total_cancelled",
-        safe_ratio("dep_delay_sum", "dep_delay_count").alias("avg_departure_delay"),
-        share.alias("pct_weather_delay"))
-
-
-def merge_states(states: DataFrame | list[DataFrame], keys: list[str],
-                 sum_cols: list[str]) -> DataFrame:
-    """Sum partial states per key (NULL keys kept), e.g. states of several batches."""
-    if isinstance(states, list):
-        states = union_all(states)
-    return states.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_cols])
+from airlake.functions import nan_to_null
+from airlake.session import materialize
+
+
+# What each flight adds to its group, from ``dep`` and ``arr``, its delays without NaN.
+FLOWN = "coalesce(cancelled, 0) <> 1"
+TALLIES = {
+    "flights": "1",
+    "left_late": "if(dep > 0, 1, 0)",
+    "cancelled": "if(cancelled = 1, 1, 0)",
+    "unknown_cancelled": "if(cancelled IS NULL, 1, 0)",
+    "dep_minutes": f"if({FLOWN}, dep, NULL)",
+    "dep_known": f"if({FLOWN} AND dep IS NOT NULL, 1, 0)",
+    "arr_minutes": f"if({FLOWN}, arr, NULL)",
+    "arr_known": f"if({FLOWN} AND arr IS NOT NULL, 1, 0)",
+    "any_arr_minutes": "arr",
+    "any_arr_known": "if(arr IS NOT NULL, 1, 0)",
+    "on_time": "if(arr <= 15, 1, 0)",
+    "late_minutes": "greatest(coalesce(dep, 0), 0)",
+    "weather_minutes": "coalesce(weather, 0)",
+}
+
+
+def tally(flights: DataFrame, keys: list[str]) -> DataFrame:
+    """Every tally summed per ``keys``; sums that a query does not use are pruned from its plan."""
+    delays = flights.select(*keys, F.col("cancelled"), nan_to_null("departure_delay").alias("dep"),
+                            nan_to_null("arrival_delay").alias("arr"),
+                            nan_to_null("weather_delay").alias("weather"))
+    return delays.groupBy(*keys).agg(
+        *[F.sum(F.expr(each)).alias(name) for name, each in TALLIES.items()])
+
+
+class Rollup(NamedTuple):
+    """Keys of a rollup and its columns as expressions over the summed tallies."""
+
+    keys: list[str]
+    columns: dict[str, str]
+
+    def of(self, tallies: DataFrame) -> DataFrame:
+        """The rollup of tallies kept per these keys or any finer ones."""
+        return self.finish(tallies.groupBy(*self.keys).agg(
+            *[F.sum(name).alias(name) for name in TALLIES]))
+
+    def finish(self, sums: DataFrame) -> DataFrame:
+        return sums.select(*self.keys, *[F.expr(e).alias(name) for name, e in self.columns.items()])
+
+
+DAILY = Rollup(["year", "month", "day"], {
+    "total_flights": "flights", "total_delayed": "left_late", "total_cancelled": "cancelled",
+    "avg_departure_delay": "try_divide(dep_minutes, dep_known)",
+    "avg_arrival_delay": "try_divide(arr_minutes, arr_known)"})
+MONTHLY = Rollup(["month", "airline"], {
+    "total_flights": "flights", "total_delayed": "left_late", "total_cancelled": "cancelled",
+    "avg_arrival_delay": "try_divide(any_arr_minutes, any_arr_known)",
+    "on_time_pct": "100D * on_time / flights"})
+BY_AIRPORT = Rollup(["origin_airport"], {
+    "total_departures": "flights", "total_delayed": "left_late", "total_cancelled": "cancelled",
+    "avg_departure_delay": "try_divide(dep_minutes, dep_known)",
+    "pct_weather_delay": "coalesce(try_divide(100D * weather_minutes, late_minutes), 0D)"})
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -125,28 +84,22 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def flights_daily(flights: DataFrame) -> DataFrame:
     """Daily rollup: counts and mean delays of flights not cancelled, per calendar day."""
-    return finish_daily(daily_state(flights))
+    return DAILY.finish(tally(flights, DAILY.keys))
 
 
 def flights_monthly(flights: DataFrame) -> DataFrame:
     """Per (month, carrier), years merged: counts, mean arrival delay and on-time share."""
-    return finish_monthly(monthly_state(flights))
+    return MONTHLY.finish(tally(flights, MONTHLY.keys))
 
 
 def flights_by_airport(flights: DataFrame) -> DataFrame:
     """Per origin: counts, mean departure delay and weather share of positive departure delay."""
-    return finish_airport(airport_state(flights))
-
+    return BY_AIRPORT.finish(tally(flights, BY_AIRPORT.keys))
 
-def airport_rollup_by_batches(flights: DataFrame, batch_col: str = "month") -> tuple[DataFrame, DataFrame]:
-    """The per-origin rollup built from one partial state per batch.
 
-    Returns ``(states, rollup)``: the per-batch state table (keyed by
-    ``batch_col`` and origin) and the rollup that merging them gives.
-    """
-    states = airport_state(flights, [batch_col] + AIRPORT_KEYS)
-    merged = merge_states(states.drop(batch_col), AIRPORT_KEYS, AIRPORT_STATE)
-    return states, finish_airport(merged)
+def batch_tallies(flights: DataFrame, batch_col: str = "month") -> DataFrame:
+    """The airport tallies of every batch as a written table, to which later batches can be added."""
+    return materialize(tally(flights, [batch_col, *BY_AIRPORT.keys]), "batch-tallies")
 
 
 # DuckDB statements stating the three rollups, as checks of the code above.

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlake.functions import clip_lower, nan_to_null
 from airlake.operators import joins, quality, rollups
 from airlake.operators.prepare import conform_schema
 from airlake.schemas import (AIRLINE_SCHEMA, AIRPORT_SCHEMA, BRONZE_FLIGHT_SCHEMA, FOREIGN_KEYS,
@@ -82,8 +81,11 @@ def bronze_ingest(spark: SparkSession, lake: Lake, lines: DataFrame, airlines: D
     headers = materialize(header_positions(lines), "file-headers")
     status = materialize(file_checks(lines, headers), "file-status")
     rejected = status.where(F.col("status") == "rejected").count()
-    dims_ok = airlines.limit(1).count() > 0 and airports.limit(1).count() > 0
-    if rejected == 0 and dims_ok:
+    empty = [name for name, table in (("airlines", airlines), ("airports", airports))
+             if table.isEmpty()]
+    if empty:
+        raise LoadError(f"nothing was loaded: no rows in {', '.join(empty)}")
+    if rejected == 0:
         shared = F.broadcast(headers) if joins.is_bounded(headers) else headers
         lake.write(spark, bronze_rows(lines, shared), "bronze", "flights")
         lake.write(spark, conform_schema(airlines, AIRLINE_SCHEMA), "bronze", "airlines")
@@ -139,54 +141,15 @@ def bronze_batch_append(spark: SparkSession, lake: Lake, lines: DataFrame,
 
 SILVER_TABLES = ("flights_daily", "flights_monthly", "flights_by_airport")
 
-# Fine-grained state from which all three rollups are merged.
-_SILVER_KEYS = ["year", "month", "day", "airline", "origin_airport"]
+# One set of sums per day, carrier and origin, from which all three rollups follow.
+SILVER_KEYS = ["year", "month", "day", "airline", "origin_airport"]
 
 
-def silver_state(flights: DataFrame) -> DataFrame:
-    """One additive state per (day, carrier, origin) holding every sum the rollups need.
-
-    One scan of the facts feeds all three rollups.  The state's size is
-    bounded by the number of distinct keys, not by the number of flights.
-    """
-    dep = nan_to_null("departure_delay")
-    arr = nan_to_null("arrival_delay")
-    kept = F.coalesce(F.col("cancelled"), F.lit(0)) != 1
-    return flights.groupBy(*_SILVER_KEYS).agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        F.count_if(dep > 0).alias("total_delayed"),
-        F.count_if(F.col("cancelled") == 1).alias("total_cancelled"),
-        F.sum(F.when(kept, dep)).alias("dep_delay_sum"),
-        F.count(F.when(kept, dep)).alias("dep_delay_count"),
-        F.sum(F.when(kept, arr)).alias("arr_delay_sum"),
-        F.count(F.when(kept, arr)).alias("arr_delay_count"),
-        F.sum(arr).alias("all_arr_sum"),
-        F.count(arr).alias("all_arr_count"),
-        F.count_if(arr <= 15).alias("on_time_count"),
-        F.sum(F.coalesce(nan_to_null("weather_delay"), F.lit(0.0))).alias("weather_delay_minutes"),
-        F.sum(clip_lower(dep)).alias("total_delay_minutes"),
-        F.count_if(F.col("cancelled").isNull()).alias("_null_cancelled"),
-    )
-
-
-def silver_tables(state: DataFrame) -> dict[str, DataFrame]:
-    """The three rollups merged from the fine-grained state."""
-    daily = rollups.finish_daily(rollups.merge_states(
-        state, rollups.DAILY_KEYS, rollups.DAILY_STATE))
-    monthly_state = state.select(*_SILVER_KEYS, "total_flights", "total_delayed",
-                                 "total_cancelled", F.col("all_arr_sum").alias("arr_delay_sum"),
-                                 F.col("all_arr_count").alias("arr_delay_count"),
-                                 "on_time_count")
-    monthly = rollups.finish_monthly(rollups.merge_states(
-        monthly_state, rollups.MONTHLY_KEYS, rollups.MONTHLY_STATE))
-    airport_state = state.select(*_SILVER_KEYS,
-                                 F.col("total_flights").alias("total_departures"),
-                                 "total_delayed", "total_cancelled", "dep_delay_sum",
-                                 "dep_delay_count", "weather_delay_minutes",
-                                 "total_delay_minutes")
-    airport = rollups.finish_airport(rollups.merge_states(
-        airport_state, rollups.AIRPORT_KEYS, rollups.AIRPORT_STATE))
-    return {"flights_daily": daily, "flights_monthly": monthly, "flights_by_airport": airport}
+def silver_tables(tallies: DataFrame) -> dict[str, DataFrame]:
+    """The three rollups from tallies kept per ``SILVER_KEYS``."""
+    return {"flights_daily": rollups.DAILY.of(tallies),
+            "flights_monthly": rollups.MONTHLY.of(tallies),
+            "flights_by_airport": rollups.BY_AIRPORT.of(tallies)}
 
 
 def check_silver_columns(flights: DataFrame) -> None:
@@ -203,9 +166,9 @@ def check_silver_keys(state: DataFrame) -> None:
     ``cancelled`` values, so the check needs no extra pass over the flights.
     """
     keys = [c for c in SILVER_NOT_NULL if c != "cancelled"]
-    row = state.agg(*[F.sum(F.when(F.col(c).isNull(), F.col("total_flights")).otherwise(0))
+    row = state.agg(*[F.sum(F.when(F.col(c).isNull(), F.col("flights")).otherwise(0))
                       .alias(c) for c in keys],
-                    F.sum("_null_cancelled").alias("cancelled")).first()
+                    F.sum("unknown_cancelled").alias("cancelled")).first()
     nulls = {c: row[c] for c in SILVER_NOT_NULL if row[c]}
     if nulls:
         raise LoadError(f"Silver input has NULL keys: {nulls}")
@@ -235,7 +198,8 @@ def read_daily(spark: SparkSession, lake: Lake) -> DataFrame:
 def silver_build(spark: SparkSession, lake: Lake, flights: DataFrame) -> DataFrame:
     """Validate Bronze flights, write the three rollups, check them, report their row counts."""
     check_silver_columns(flights)
-    state = materialize(silver_state(flights.select(*SILVER_INPUT_COLUMNS)), "silver-state")
+    state = materialize(rollups.tally(flights.select(*SILVER_INPUT_COLUMNS), SILVER_KEYS),
+                        "silver-tallies")
     check_silver_keys(state)
     tables = silver_tables(state)
     write_daily_partitions(spark, lake, tables["flights_daily"])

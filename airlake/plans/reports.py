@@ -78,9 +78,8 @@ def flights_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rollup_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The airport rollup merged from one partial state per month batch."""
-    _, rollup = rollups.airport_rollup_by_batches(_flights(spark, source_dir), "month")
-    return rollup
+    """The airport rollup merged from the stored sums of monthly batches."""
+    return rollups.BY_AIRPORT.of(rollups.batch_tallies(_flights(spark, source_dir), "month"))
 
 
 def silver_input_prepare(spark: SparkSession, source_dir: str) -> DataFrame:

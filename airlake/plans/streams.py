@@ -34,13 +34,13 @@ def airport_rollup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze rows of every accepted landed file; rejected files go to a rejects table."""
+    """Bronze rows of every accepted landed file; rejected files are listed with their reason."""
     root = fresh_folder(spark, "bronze-stream")
     lines = read_table_stream(spark, source_dir, "landing_lines", LANDING_SCHEMA,
                               files_per_batch=1)
     query = ingest.start_bronze_stream(lines, f"{root}/checkpoint", f"{root}/bronze",
-                                       f"{root}/rejects")
+                                       f"{root}/files", f"{root}/lines")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return ingest.read_bronze(spark, f"{root}/bronze")
+    return ingest.read_bronze(spark, f"{root}/bronze", f"{root}/files")

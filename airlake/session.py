@@ -39,16 +39,18 @@ def build_session(master: str | None = None, app_name: str = "airlake",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir`` as the session names it.  Only when the
-    setting is absent (a laptop or a test) does the library pick a fresh
-    local folder and record it in the session.
+    It is ``spark.checkpoint.dir`` as the session names it, or the checkpoint
+    folder set on its context.  Only a local session may leave both out: it
+    gets a fresh folder of its own.  On a cluster that is an error, as
+    executors could not read a folder of the driver's machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="airlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -59,14 +61,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/airlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Intermediate tables that this process has written and not yet removed.
+_written: list[str] = []
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and continue from the files.
 
     This cuts the lineage (a lost executor recomputes from the files, not from
     the sources), computes the input exactly once -- a reliable checkpoint
     would compute it a second time to save it -- and gives the planner the
-    real size of the result.
+    real size of the result.  :func:`remove_intermediates` deletes the files.
     """
     path = fresh_folder(df.sparkSession, purpose)
+    _written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process wrote; returns their number.
+
+    Call it once the results that were built on them are written or collected:
+    a result that still reads them cannot be computed afterwards.
+    """
+    removed = 0
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.functions import null_token_to_null, parse_double, parse_whole_int
+from airlake.functions import null_token_to_null, trim_field, parse_double, parse_whole_int
 from airlake.operators.joins import is_bounded
 from airlake.session import materialize
 from airlake.sources.tables import spread
@@ -29,7 +29,7 @@ def header_positions(lines: DataFrame) -> DataFrame:
     """One row per file: the 1-based field position of every flight column (0 if absent)."""
     headers = lines.where(F.col("line_no") == HEADER_LINE).select(
         "file_name",
-        F.transform(F.split("line", ",", -1), lambda n: F.lower(F.trim(n))).alias("_names"))
+        F.transform(F.split("line", ",", -1), lambda n: F.lower(trim_field(n))).alias("_names"))
     return headers.select(
         "file_name",
         *[F.array_position("_names", name).cast("int").alias(f"_pos_{name}")

@@ -24,11 +24,7 @@ from pyspark.sql.types import StructType
 
 from airlake.operators import rollups
 
-_KINDS = {
-    "daily": (rollups.daily_state, rollups.finish_daily),
-    "monthly": (rollups.monthly_state, rollups.finish_monthly),
-    "airport": (rollups.airport_state, rollups.finish_airport),
-}
+_KINDS = {"daily": rollups.DAILY, "monthly": rollups.MONTHLY, "airport": rollups.BY_AIRPORT}
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType,
@@ -51,11 +47,11 @@ def start_rollup_stream(flights: DataFrame, kind: str, checkpoint: str, output:
     ``available_now`` processes what has arrived and stops; otherwise the
     query runs continuously with the given ``processing_time`` trigger.
     """
-    state_fn, finish_fn = _KINDS[kind]
-    state = state_fn(flights)
+    rollup = _KINDS[kind]
+    state = rollups.tally(flights, rollup.keys)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_fn(batch).write.mode("overwrite").parquet(output)
+        rollup.finish(batch).write.mode("overwrite").parquet(output)
 
     writer = (state.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)

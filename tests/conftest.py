@@ -5,17 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from airlake.session import build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from source_tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +29,3 @@ def sf_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in ("flights", "airlines", "airports", "landing_lines"):
-        path = os.path.join(source_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -54,6 +54,6 @@ def test_exact_round_ratio_halves_away_from_zero(spark):
 
 
 def test_clock_value(spark):
-    got = _one(spark, [("0605",), ("605",), ("1000",), ("ab",), (None,)], "t string",
+    got = _one(spark, [("0605",), ("605.0",), ("12345678901",), ("ab",), (None,)], "t string",
                fx.clock_value("t"))
-    assert got == [605, 605, 1000, None, None]
+    assert got == [605, 605, 12345678901, None, None]

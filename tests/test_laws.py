@@ -31,10 +31,7 @@ def test_airport_rollup_merges_any_split(star):
     flights, _, _ = star
     whole = rollups.flights_by_airport(flights).collect()
     for batch in (F.col("month"), F.xxhash64("flight_number") % 7, F.lit(0)):
-        states = rollups.airport_state(flights.withColumn("_b", batch),
-                                       ["_b"] + rollups.AIRPORT_KEYS).drop("_b")
-        merged = rollups.finish_airport(rollups.merge_states(
-            states, rollups.AIRPORT_KEYS, rollups.AIRPORT_STATE))
+        merged = rollups.BY_AIRPORT.of(rollups.batch_tallies(flights.withColumn("b", batch), "b"))
         assert_same_rows(merged.collect(), whole)
 
 
@@ -118,27 +115,50 @@ def test_rollup_stream_restart_counts_each_row_once(spark, star, kind, batch):
 def test_bronze_stream_restart_lands_each_file_once(spark, small_dir):
     lines = read_table(spark, small_dir, "landing_lines")
     staging = _fresh("staging")
-    files = _split_into_files(lines, F.col("file_name"), staging, 3)
+    # By line number, so that the lines of every landed file are spread over the three parts.
+    files = _split_into_files(lines, F.col("line_no"), staging, 3)
     source = _fresh("source")
     os.makedirs(os.path.join(source, "landing_lines.parquet"))
     work = _fresh("bronze")
-    ckpt, bronze, rejects = (os.path.join(work, n) for n in ("ckpt", "bronze", "rejects"))
+    ckpt, bronze, status, store = (os.path.join(work, n)
+                                   for n in ("ckpt", "bronze", "files", "lines"))
     for i, f in enumerate(files[:1]):
         os.link(f, os.path.join(source, "landing_lines.parquet", f"f{i}.parquet"))
     stream = read_table_stream(spark, source, "landing_lines", LANDING_SCHEMA, 1)
-    ingest.start_bronze_stream(stream, ckpt, bronze, rejects).awaitTermination()
+    ingest.start_bronze_stream(stream, ckpt, bronze, status, store).awaitTermination()
     for i, f in enumerate(files[1:], start=1):
         os.link(f, os.path.join(source, "landing_lines.parquet", f"f{i}.parquet"))
     stream = read_table_stream(spark, source, "landing_lines", LANDING_SCHEMA, 1)
-    ingest.start_bronze_stream(stream, ckpt, bronze, rejects).awaitTermination()
-    got = ingest.read_bronze(spark, bronze)
+    ingest.start_bronze_stream(stream, ckpt, bronze, status, store).awaitTermination()
+    got = ingest.read_bronze(spark, bronze, status)
     want = layers.bronze_batch_append(spark, layers.Lake(_fresh("lake")), lines)
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
-    rejected = {r.file_name for r in ingest.read_rejects(spark, rejects).collect()}
-    status = layers.file_checks(lines).where("status = 'rejected'").collect()
-    assert rejected == {r.file_name for r in status}
+    rejected = {r.file_name for r in ingest.read_rejects(spark, status).collect()}
+    checked = layers.file_checks(lines).where("status = 'rejected'").collect()
+    assert rejected == {r.file_name for r in checked}
 
 
+@pytest.mark.parametrize("lines,rows,rejects", [
+    (["YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT\r", "2015,1,2,AA,JFK,LAX\r"], 1, 0),
+    (["YEAR,MONTH"], 0, 1)], ids=["none rejected", "all rejected"])
+def test_bronze_ingest_of_one_batch(spark, lines, rows, rejects):
+    work = _fresh("bronze")
+    bronze, status, store = (os.path.join(work, n) for n in ("bronze", "files", "lines"))
+    batch = spark.createDataFrame([("a.csv", i + 1, x) for i, x in enumerate(lines)],
+                                  LANDING_SCHEMA)
+    ingest.ingest_batch(batch, 0, bronze, status, store)
+    got = ingest.read_bronze(spark, bronze, status).collect()
+    assert [r.destination_airport for r in got] == ["LAX"] * rows
+    assert ingest.read_rejects(spark, status).count() == rejects
+
+
+def test_a_later_batch_joins_the_stored_tallies(star):
+    flights, _, _ = star
+    early = rollups.batch_tallies(flights.where("month < 12"))
+    late = rollups.batch_tallies(flights.where("month = 12"))
+    assert_same_rows(rollups.BY_AIRPORT.of(early.unionByName(late)).collect(),
+                     rollups.flights_by_airport(flights).collect())
+
 def test_bronze_ingest_writes_nothing_when_a_file_is_rejected(spark, small_dir):
     lines = read_table(spark, small_dir, "landing_lines")
     _, airlines, airports = read_star(spark, small_dir)

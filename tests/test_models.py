@@ -180,3 +180,12 @@ def test_exact_quantiles_match_numpy(spark):
     for q in (0.0, 0.25, 0.5, 0.9, 1.0):
         assert math.isclose(got[("a", q)], float(np.quantile(a, q)), rel_tol=1e-12, abs_tol=1e-12)
         assert math.isclose(got[("b", q)], float(np.quantile(bb, q)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_minimum_norm_with_few_rows_and_unlike_scales():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.ones(4), rng.normal(0, 1, (4, 3)), rng.normal(900, 300, (4, 4))])
+    y = rng.normal(0, 20, 4)
+    coef, pinv = regression.min_norm_solve(x.T @ x, x.T @ y)
+    assert np.allclose(coef, np.linalg.pinv(x) @ y, atol=1e-6)
+    assert np.allclose(pinv, np.linalg.pinv(x.T @ x, rcond=1e-12), atol=1e-6)

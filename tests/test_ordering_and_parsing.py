@@ -178,14 +178,14 @@ def test_text_file_stream_lands_whole_files(spark, tmp_path):
     work = tmp_path / "work"
     query = ingest.start_bronze_stream(landing.text_lines_stream(spark, str(folder)),
                                        str(work / "ckpt"), str(work / "bronze"),
-                                       str(work / "rejects"), text_files=True)
+                                       str(work / "files"), str(work / "lines"), text_files=True)
     query.awaitTermination()
-    got = ingest.read_bronze(spark, str(work / "bronze"))
+    got = ingest.read_bronze(spark, str(work / "bronze"), str(work / "files"))
     want = bronze_rows(landing.lines_from_text_files(spark, str(folder))
                        .where(F.col("file_name").endswith("a.csv")))
     assert sorted((r.day, r.departure_delay) for r in got.collect()) == \
         sorted((r.day, r.departure_delay) for r in want.collect()) == [(1, 5.0), (2, 7.0)]
-    rejects = ingest.read_rejects(spark, str(work / "rejects")).collect()
+    rejects = ingest.read_rejects(spark, str(work / "files")).collect()
     assert [(r.file_name.endswith("b.csv"), r.reason) for r in rejects] == [(True, "null_key")]
 
 

@@ -27,7 +27,7 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
 def test_aggregates_combine_before_the_shuffle(spark, sf_dir):
     flights, _, _ = read_star(spark, sf_dir)
     plan = _plan(rollups.flights_by_airport(flights))
-    assert "partial_count" in plan and "Exchange hashpartitioning" in plan
+    assert "partial_sum" in plan and "Exchange hashpartitioning" in plan
 
 
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf_dir):

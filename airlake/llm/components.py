@@ -19,10 +19,11 @@ def _digest(pairs: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node it can reach.
+    """Label linked nodes with the smallest node that they can reach.
 
     ``links`` has two long columns, ``a`` and ``b``; direction, repeats, self-links and NULLs do
-    not matter.  Returns ``node``, ``component`` for nodes that have a link to another node.
+    not matter.  Returns ``node``, ``component`` for every linked node but the smallest of its
+    component, which goes without saying.
 
     Each round hangs every node's larger neighbours, then its smaller ones, under the smallest
     node of the neighbourhood, until nothing moves; the number of rounds grows with the logarithm

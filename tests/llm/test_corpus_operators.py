@@ -102,6 +102,20 @@ def test_quality_measures_and_limits(spark):
     assert not got[30].base_failed and got[31].base_failed
 
 
+def test_counts_never_rule_out_texts_within_edits():
+    chance = random.Random(5)
+    for _ in range(2000):
+        edits = chance.randint(1, 3)
+        text = edited = "".join(chance.choices("abc é\U0001f600", k=chance.randint(4, 30)))
+        for _ in range(edits):
+            at, new = chance.randrange(len(edited)), chance.choice(["", "x", "b"])
+            edited = edited[:at] + new + edited[at + chance.randint(0, 1):]
+        if edited:
+            a, b = line_dedup.odd_counts([text, edited])
+            assert line_dedup.may_be_near(a, b, edits)
+    assert not line_dedup.may_be_near(*line_dedup.odd_counts(["a quiet morning", "lexical budgets"]), 2)
+
+
 def test_lines_within_edits_are_found(spark):
     rng = random.Random(2)
     base = ["".join(rng.choice("abcdef ") for _ in range(rng.randint(20, 60))) for _ in range(40)]

@@ -131,6 +131,15 @@ def test_lines_within_edits_are_found(spark):
     assert all(kept[i].text == "" for i in range(80, 85))
 
 
+def test_short_lines_repeat_where_they_are_equal(spark):
+    docs = _docs(spark, ["Menu\n\none", "Menu\n\ntwo\n \nMenu", "Men\n\n ", "two"])
+    got = _rows(line_dedup.documents_with_repeats(docs))
+    assert [got[i].n_repeated for i in range(4)] == [0, 2, 0, 1]
+    assert [got[i].n_links for i in range(4)] == [0] * 4
+    kept = _rows(line_dedup.drop_repeated_lines(docs))
+    assert [kept[i].text for i in range(4)] == ["Menu\n\none", "\ntwo\n ", "Men\n\n ", ""]
+
+
 def test_crowded_segments_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWD", 4)
     lines = [f"the same beginning and the same end of line {i:03d} for all" for i in range(0, 60, 3)]

@@ -17,11 +17,11 @@ WINDOW_WORDS = 3
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-# Measure -> least distance between the upper quartile and the limit.  It keeps a group of uniform
+# Measure -> margin between the group's high quantile and the limit.  It keeps a group of uniform
 # documents from rejecting a document for one symbol or one repeated line.
-SHARES = {"symbols_per_word": 0.1, "duplicate_line_share": 0.5, "repeated_word_share": 0.5,
-          "mean_word_length": 3.0}
-FENCE = 3.0
+SHARES = {"symbols_per_word": 0.02, "duplicate_line_share": 0.1, "repeated_word_share": 0.1,
+          "mean_word_length": 1.0}
+HIGH = 0.9
 SMALL_GROUP = 200
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -64,16 +64,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "source", "text").mapInPandas(each, schema)
 
 
-def _limits(sketches: Column, least: float) -> Column:
-    low, high = (F.kll_sketch_get_quantile_double(sketches, F.lit(q)) for q in (0.25, 0.75))
-    return high + F.greatest(FENCE * (high - low), F.lit(least))
+def _limits(sketches: Column, margin: float) -> Column:
+    return F.kll_sketch_get_quantile_double(sketches, F.lit(HIGH)) + F.lit(margin)
 
 
 def adaptive_limits(shares: DataFrame) -> DataFrame:
     """Upper limits of every measure for each language and source (``of_lang``, ``of_source``).
 
-    A limit is the upper quartile plus ``FENCE`` times the distance between the quartiles.  The
-    quartiles come from quantile sketches, which tasks build side by side and merge.  The sketches
+    A limit is the ``HIGH`` quantile of the group plus the measure's margin, so it follows the group
+    also where most documents share one value, and can be stricter than the base rule.  The
+    quantiles come from sketches, which tasks build side by side and merge.  The sketches
     of one language's sources merge again into the language's own, which stands in for sources of
     fewer than ``SMALL_GROUP`` documents.
     """
@@ -84,8 +84,8 @@ def adaptive_limits(shares: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(s).alias(f"all_{s}") for s in SHARES])
     return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("any_source"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[
-            F.when(F.col("n") < SMALL_GROUP, _limits(F.col(f"all_{s}"), least))
-            .otherwise(_limits(F.col(s), least)).alias(f"max_{s}") for s, least in SHARES.items()])
+            F.when(F.col("n") < SMALL_GROUP, _limits(F.col(f"all_{s}"), margin))
+            .otherwise(_limits(F.col(s), margin)).alias(f"max_{s}") for s, margin in SHARES.items()])
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -102,6 +102,14 @@ def test_quality_measures_and_limits(spark):
     assert not got[30].base_failed and got[31].base_failed
 
 
+def test_quality_limits_follow_the_group_below_the_base_rule(spark):
+    clean = ["\n".join(_text(100 * i + k, 10) for k in range(10)) for i in range(40)]
+    repeats = "\n".join([_text(9000 + k, 10) for k in range(7)] + [_text(9000, 10)] * 3)
+    got = _rows(quality_fences.judge_quality(_docs(spark, [*clean, repeats])))
+    assert all(got[i].kept for i in range(40))
+    assert not got[40].base_failed and not got[40].kept
+
+
 def test_counts_never_rule_out_texts_within_edits():
     chance = random.Random(5)
     for _ in range(2000):

@@ -8,7 +8,16 @@ from collections.abc import Iterator, Mapping, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# Sentence identifier -> wordings, as they stand after normalising.
+
+def _redistribute(*terms: str) -> tuple[str, ...]:
+    """The grant of the GNU licences, as programs, libraries and single files word it."""
+    return tuple(f"this {work} is free software you can redistribute it and or modify it under the "
+                 f"terms of {term}" for work in ("program", "library", "file", "software")
+                 for term in terms)
+
+
+# Sentence identifier -> wordings, as they stand after normalising.  A wording may run over several
+# sentences of a text: notices differ in their semicolons, colons and line breaks.
 SENTENCES: dict[str, Sequence[str]] = {
     "all-rights": ("all rights reserved",),
     "apache-2-named": (
@@ -18,7 +27,8 @@ SENTENCES: dict[str, Sequence[str]] = {
     "apache-2-compliance": (
         "you may not use this file except in compliance with the license",),
     "apache-2-copy": (
-        "you may obtain a copy of the license at http www apache org licenses license 2 0",),
+        "you may obtain a copy of the license at http www apache org licenses license 2 0",
+        "you may obtain a copy of the license at https www apache org licenses license 2 0"),
     "as-is-basis": (
         "unless required by applicable law or agreed to in writing software distributed under the "
         "license is distributed on an as is basis without warranties or conditions of any kind "
@@ -52,10 +62,39 @@ SENTENCES: dict[str, Sequence[str]] = {
         "this work is licensed under the gnu general public license version 3",
         "licensed under the gnu general public license version 3",
         "released under the gnu gpl v3"),
-    "gpl-redistribute": (
-        "this program is free software you can redistribute it and or modify it under the terms of "
+    "gpl-3-later": _redistribute(
         "the gnu general public license as published by the free software foundation either "
-        "version 3 of the license or at your option any later version",),
+        "version 3 of the license or at your option any later version"),
+    "gpl-2-later": _redistribute(
+        "the gnu general public license as published by the free software foundation either "
+        "version 2 of the license or at your option any later version"),
+    "gpl-2-only": _redistribute(
+        "the gnu general public license version 2 as published by the free software foundation",
+        "the gnu general public license as published by the free software foundation version 2",
+        "the gnu general public license as published by the free software foundation version 2 of "
+        "the license"),
+    "gpl-2-named": (
+        "this work is licensed under the gnu general public license version 2",
+        "licensed under the gnu general public license version 2",
+        "released under the gnu gpl v2"),
+    "lgpl-3-later": _redistribute(
+        "the gnu lesser general public license as published by the free software foundation either "
+        "version 3 of the license or at your option any later version"),
+    "lgpl-2-1-later": _redistribute(
+        "the gnu lesser general public license as published by the free software foundation either "
+        "version 2 1 of the license or at your option any later version"),
+    "lgpl-2-later": _redistribute(
+        "the gnu library general public license as published by the free software foundation "
+        "either version 2 of the license or at your option any later version"),
+    "agpl-3-later": _redistribute(
+        "the gnu affero general public license as published by the free software foundation either "
+        "version 3 of the license or at your option any later version"),
+    "mpl-2-terms": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0",),
+    "isc-grant": tuple(
+        f"permission to use copy modify {joint} distribute this software for any purpose with or "
+        "without fee is hereby granted provided that the above copyright notice and this "
+        "permission notice appear in all copies" for joint in ("and or", "and")),
     "cc-by-named": ("licensed under cc by 4 0",
                     "this work is licensed under a creative commons attribution 4 0 "
                     "international license"),
@@ -74,8 +113,17 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", ("mit-named",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl-redistribute",)),
+    ("GPL-3.0-or-later", ("gpl-3-later",)),
     ("GPL-3.0-only", ("gpl-3-named",)),
+    ("GPL-2.0-or-later", ("gpl-2-later",)),
+    ("GPL-2.0-only", ("gpl-2-only",)),
+    ("GPL-2.0-only", ("gpl-2-named",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-later",)),
+    ("LGPL-2.1-or-later", ("lgpl-2-1-later",)),
+    ("LGPL-2.0-or-later", ("lgpl-2-later",)),
+    ("AGPL-3.0-or-later", ("agpl-3-later",)),
+    ("MPL-2.0", ("mpl-2-terms",)),
+    ("ISC", ("isc-grant",)),
     ("CC-BY-4.0", ("cc-by-named",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-named",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-named",)),
@@ -94,14 +142,45 @@ def normalise(sentence: str) -> str:
     return NOT_WORD.sub(" ", sentence).strip().lower()
 
 
-def find_licences(text: str | None, known: Mapping[str, str],
+def beginnings(known: Mapping[str, str]) -> frozenset[str]:
+    """The first words of every wording, from one word to all of them."""
+    return frozenset(" ".join(words[:n]) for words in map(str.split, known)
+                     for n in range(1, len(words) + 1))
+
+
+def known_sentences(text: str, known: Mapping[str, str],
+                    begun: frozenset[str]) -> list[tuple[str, int, int]]:
+    """Name and character range of the known wordings, each as long as possible.
+
+    A wording begins and ends with a sentence of the text and may have further ends in between.
+    """
+    parts = [(words, match.start(), match.end()) for match in SENTENCE.finditer(text)
+             if (words := normalise(match.group()))]
+    found, at = [], 0
+    while at < len(parts):
+        words, start, _ = parts[at]
+        last, longest = at, None
+        while words in begun:
+            if words in known:
+                longest = (known[words], start, parts[last][2]), last
+            last += 1
+            if last == len(parts):
+                break
+            words += " " + parts[last][0]
+        if longest:
+            found.append(longest[0])
+            at = longest[1]
+        at += 1
+    return found
+
+
+def find_licences(text: str | None, known: Mapping[str, str], begun: frozenset[str],
                   rules: Sequence[tuple[str, tuple[str, ...]]]) -> list[dict]:
     """Licences recognised in one text, with the character range of their sentences.
 
     Sentences that are not known may stand between those of a rule.
     """
-    found = [(known[name], match.start(), match.end()) for match in SENTENCE.finditer(text or "")
-             if (name := normalise(match.group())) in known]
+    found = known_sentences(text or "", known, begun)
     identifiers, at, licences = tuple(f[0] for f in found), 0, []
     while at < len(found):
         for licence, order in rules:
@@ -125,10 +204,11 @@ def scan_licences(docs: DataFrame, sentences: Mapping[str, Sequence[str]] = SENT
     """
     known = {normalise(wording): name for name, wordings in sentences.items()
              for wording in wordings}
+    begun = beginnings(known)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [find_licences(text, known, rules) for text in batch["text"]]
+            found = [find_licences(text, known, begun, rules) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].to_numpy(), "found": found,
                 "licenses": [sorted({f["license"] for f in one}) for one in found]})

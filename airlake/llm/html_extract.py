@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 TRAINING_PAGES = 20_000
 #: Least chance that a child differs from its parent, however rare that was in training.
 LEAST_SWITCH = 0.02
+#: Chance that an element named like surroundings is content; several long texts outweigh it.
+LEAST_SURROUNDED = 1e-6
 LONG_TEXT = 100
 
 # Elements that begin and end a block of text, and those that never have an end tag.
@@ -40,10 +42,14 @@ SURROUNDING = frozenset("""ad ads advert adverts advertisement alert aside banne
     sponsor sponsored subscribe subscription tags textarea toolbar widget""".split())
 CENTRAL = frozenset("article content entry main post prose story".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The names of a heading tell what its section is about, not what it is for.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @lru_cache(maxsize=10_000)
 def purpose_of(tag: str, attributes: str) -> str:
+    if tag in HEADINGS:
+        return ""
     names = " ".join([tag, *NAMES.findall(attributes)])
     parts = {part.lower() for part in NAME_PARTS.findall(names)}
     if parts & SURROUNDING:
@@ -57,6 +63,10 @@ class PageTree:
     Only blocks and elements whose name says that they surround the content are elements of their
     own; other inline mark-up belongs to its block.  Missing end tags close where their parent
     does, a paragraph also at the next block.
+
+    What surrounds the content is smaller than it: the name of an element with more than half of
+    the page's text outside links, such as a form around the whole page, does not count, unless the
+    page has an article outside of it.
     """
 
     def __init__(self, html: str):
@@ -74,6 +84,21 @@ class PageTree:
             elif tag:
                 self._start(tag.lower(), attributes)
         self._text(html[at:])
+        self._weigh_names()
+
+    def _weigh_names(self) -> None:
+        own = [letters - linked for letters, linked in zip(self.letters, self.linked)]
+        articles = [int(purpose == "central") for purpose in self.purpose]
+        for node in range(len(own) - 1, 0, -1):
+            own[self.parent[node]] += own[node]
+            articles[self.parent[node]] += articles[node]
+        for node in range(1, len(own)):
+            if self.purpose[node] == "surrounding":
+                if 2 * own[node] <= own[0] or articles[node] < articles[0]:
+                    continue
+                self.purpose[node] = ""
+            if self.purpose[self.parent[node]] in ("surrounding", "surrounded"):
+                self.purpose[node] = "surrounded"
 
     def _text(self, data: str) -> None:
         node = self.open[-1][1]
@@ -95,8 +120,7 @@ class PageTree:
             return
         self.links += tag == "a"
         node = self.open[-1][1]
-        purpose = ("surrounding" if self.purpose[node] == "surrounding"
-                   else purpose_of(tag, attributes))
+        purpose = purpose_of(tag, attributes)
         if purpose or tag in BLOCKS:
             self.parent.append(node)
             self.purpose.append(purpose)
@@ -119,14 +143,18 @@ class PageTree:
                                           ("links", 2 * linked > letters)) if found]
                 for letters, linked in zip(self.letters, self.linked)]
 
-    def labels(self) -> list[bool] | None:
-        """The page's own mark-up of its content: inside an article, outside what surrounds it."""
+    def labels(self) -> list[bool | None] | None:
+        """The page's own mark-up of its content: inside an article or outside of it.
+
+        Names alone do not tell whether surroundings inside an article belong to it: None.
+        """
         if "central" not in self.purpose:
             return None
-        inside: list[bool] = []
+        inside: list[bool | None] = []
         for parent, purpose in zip(self.parent, self.purpose):
-            above = parent >= 0 and inside[parent]
-            inside.append(purpose == "central" or above and purpose != "surrounding")
+            above = inside[parent] if parent >= 0 else False
+            inside.append(True if purpose == "central"
+                          else None if above and purpose == "surrounding" else above)
         return inside
 
 
@@ -134,7 +162,8 @@ class ContentModel:
     """Potentials of a tree of yes-or-no variables: is this element part of the main text?
 
     ``mark[m]`` weighs a mark for both answers; ``child[purpose, y]`` is the chance that an element
-    of that purpose is content below a parent with answer ``y``.
+    of that purpose is content below a parent with answer ``y``.  It is learned but for surroundings,
+    whose names weigh ``LEAST_SURROUNDED`` and no more.
     """
 
     def __init__(self, counts: Counter):
@@ -142,13 +171,16 @@ class ContentModel:
         self.mark = {m: tuple((counts["mark", y, m] + 1) / size[y] for y in (0, 1))
                      for m in ("long text", "links")}
         self.child = {}
-        for purpose in ("", "central", "surrounding"):
+        for purpose in ("", "central"):
             for y in (0, 1):
                 no, yes = counts["no", y, purpose], counts["yes", y, purpose]
                 chance = (yes + (purpose == "central") + 1e-3) / (no + yes + 1 + 2e-3)
                 if not purpose:
                     chance = min(max(chance, LEAST_SWITCH), 1 - LEAST_SWITCH)
                 self.child[purpose, y] = chance
+        for given in (("surrounding", 0), ("surrounding", 1), ("surrounded", 0)):
+            self.child[given] = LEAST_SURROUNDED
+        self.child["surrounded", 1] = self.child["", 1]
 
     def marginals(self, tree: PageTree) -> list[float]:
         """Chance of each element being content, given the whole page.
@@ -203,9 +235,11 @@ def train(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> ContentMode
                 tree = PageTree(html or "")
                 labels = tree.labels()
                 for node, marks in enumerate(tree.features() if labels else ()):
+                    if labels[node] is None:
+                        continue
                     counts["label", int(labels[node]), ""] += 1
                     counts.update(("mark", int(labels[node]), mark) for mark in marks)
-                    if node:
+                    if node and labels[tree.parent[node]] is not None:
                         counts["yes" if labels[node] else "no", int(labels[tree.parent[node]]),
                                tree.purpose[node]] += 1
         yield pd.DataFrame([(*key, n) for key, n in counts.items()],

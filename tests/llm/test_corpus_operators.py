@@ -202,6 +202,25 @@ def test_main_text_of_pages(spark):
     assert html_extract.extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_names_of_surroundings_do_not_hide_an_article(spark):
+    texts = [_text(i, 30) for i in range(6)]
+    body = "".join(f"<p>{t}</p>" for t in texts)
+    article = f"<nav><a href=/>Home</a></nav><article><h2 id='related-work'>Related</h2>{body}</article>"
+    comments = "<ul class='comments'><li>" + _text(7, 30) + "<li>" + _text(8, 30) + "</ul>"
+    odd = [f"<body class='has-sidebar'>{article}</body>", f"<form>{article}{comments}</form>",
+           f"<form id=f><nav>Menu</nav><div>{body}</div>{comments}</form>",
+           f"<div><p>{_text(9, 400)}</div><section id='related-work'>{body}</section>"]
+    pages = spark.createDataFrame(
+        [*[(i, "u", html) for i, html in enumerate(odd)],
+         *[(i, "u", PAGE % _text(i, 50)) for i in range(10, 20)]],
+        "page_id long, url string, html string")
+    got = _rows(html_extract.extract_main_text(pages), "page_id")
+    whole = "\n\n".join(texts)
+    assert got[0].text == got[1].text == "Related\n\n" + whole
+    assert got[2].text == whole
+    assert got[3].text == _text(9, 400) + "\n\n" + whole
+
+
 def test_held_out_languages(spark):
     def texts(letters, seed):
         rng = random.Random(seed)

@@ -139,6 +139,24 @@ def test_lines_within_edits_are_found(spark):
     assert all(kept[i].text == "" for i in range(80, 85))
 
 
+def test_longer_lines_may_differ_in_more_edits(spark):
+    rng = random.Random(8)
+    base = [_text(700 + i, n) for i, n in enumerate([9, 10, 11, 12, 14, 20, 30, 45, 120])]
+    lines = list(base)
+    for line in base * 3:
+        for _ in range(rng.randint(1, len(line) // 18)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "x", "y"]) + line[at + rng.randint(0, 1):]
+        lines.append(line)
+    near = {frozenset((a, b)) for a, b in itertools.combinations(sorted(set(lines)), 2)
+            if abs(len(a) - len(b)) < 60
+            and _edits(a, b) <= max(2, (min(len(a), len(b)) + 1) // 21 - 1)}
+    name = {xxhash.xxh64_intdigest(x.encode(), 42): x for x in lines}
+    links = line_dedup.line_links(_docs(spark, lines)).collect()
+    assert {frozenset(name[i % 2**64] for i in (r.a, r.b)) for r in links} == near
+    assert any(min(map(len, pair)) > 700 for pair in near) and len(links) == len(near)
+
+
 def test_short_lines_repeat_where_they_are_equal(spark):
     docs = _docs(spark, ["Menu\n\none", "Menu\n\ntwo\n \nMenu", "Men\n\n ", "two"])
     got = _rows(line_dedup.documents_with_repeats(docs))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm import (
     decontaminate, html_extract, language_masks, license_rules, line_dedup, packing,
-    quality_fences, simhash, url_cascade, wordpiece,
+    quality_fences, quality_trees, simhash, url_cascade, wordpiece,
 )
 from airlake.sources.tables import read_table
 
@@ -76,3 +76,12 @@ def stated_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words and word-piece tokens of every document."""
     return wordpiece.count_tokens(read_table(spark, source_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    forest = quality_trees.learn_quality(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    return quality_trees.score_quality(docs, forest).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

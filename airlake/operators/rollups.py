@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions import nan_to_null
-from airlake.session import materialize
 
 
 # What each flight adds to its group, from ``dep`` and ``arr``, its delays without NaN.
@@ -48,6 +47,11 @@ def tally(flights: DataFrame, keys: list[str]) -> DataFrame:
         *[F.sum(F.expr(each)).alias(name) for name, each in TALLIES.items()])
 
 
+def add_up(tallies: DataFrame, keys: list[str]) -> DataFrame:
+    """Tallies of several batches, or of finer keys, summed per ``keys``."""
+    return tallies.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TALLIES])
+
+
 class Rollup(NamedTuple):
     """Keys of a rollup and its columns as expressions over the summed tallies."""
 
@@ -56,8 +60,7 @@ class Rollup(NamedTuple):
 
     def of(self, tallies: DataFrame) -> DataFrame:
         """The rollup of tallies kept per these keys or any finer ones."""
-        return self.finish(tallies.groupBy(*self.keys).agg(
-            *[F.sum(name).alias(name) for name in TALLIES]))
+        return self.finish(add_up(tallies, self.keys))
 
     def finish(self, sums: DataFrame) -> DataFrame:
         return sums.select(*self.keys, *[F.expr(e).alias(name) for name, e in self.columns.items()])
@@ -97,11 +100,6 @@ def flights_by_airport(flights: DataFrame) -> DataFrame:
     return BY_AIRPORT.finish(tally(flights, BY_AIRPORT.keys))
 
 
-def batch_tallies(flights: DataFrame, batch_col: str = "month") -> DataFrame:
-    """The airport tallies of every batch as a written table, to which later batches can be added."""
-    return materialize(tally(flights, [batch_col, *BY_AIRPORT.keys]), "batch-tallies")
-
-
 # DuckDB statements stating the three rollups, as checks of the code above.
 _NN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 _DEP = _NN.format(c="departure_delay")

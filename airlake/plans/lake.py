@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airlake.operators import joins, quality, rollups
 from airlake.operators.prepare import conform_schema
+from airlake.plans.versions import VersionedTables
 from airlake.schemas import (AIRLINE_SCHEMA, AIRPORT_SCHEMA, BRONZE_FLIGHT_SCHEMA, FOREIGN_KEYS,
                              GOLD_COLUMNS, MAX_LENGTHS, NOT_NULL_COLUMNS,
                              RELATIONAL_FLIGHT_COLUMNS, SILVER_INPUT_COLUMNS, SILVER_NOT_NULL)
@@ -23,6 +24,9 @@ from airlake.session import materialize
 from airlake.sources.landing import file_checks, header_positions, parse_flight_lines
 
 
+RELATIONAL = "relational"
+
+
 class LoadError(RuntimeError):
     """A load refused to write because its input or output failed a check."""
 
@@ -37,13 +41,14 @@ class Lake:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def register(self, spark: SparkSession, layer: str, table: str,
-                 partitioned: bool = False) -> str:
+                 partitioned: bool = False, path: str | None = None) -> str:
         """Create the layer's namespace if absent and point ``layer.table`` at its files."""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} "
                   f"LOCATION '{self.root.rstrip('/')}/{layer}/_catalog'")
         name = f"{layer}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=self.path(layer, table), source="parquet")
+        spark.catalog.createTable(name, path=path or self.path(layer, table),
+                                  source="parquet")
         if partitioned:
             spark.catalog.recoverPartitions(name)
         return name
@@ -59,8 +64,14 @@ class Lake:
         return self.register(spark, layer, table, partitioned=bool(partition_by))
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
+        """A table as it stands; the relational tables are all of the same version."""
+        if layer == RELATIONAL:
+            return self.relational(spark).read(table)
         return spark.read.parquet(self.path(layer, table))
 
+    def relational(self, spark: SparkSession) -> VersionedTables:
+        return VersionedTables(spark, f"{self.root.rstrip('/')}/{RELATIONAL}")
+
 
 # --- Bronze ---------------------------------------------------------------------------
 
@@ -228,6 +239,26 @@ def daily_partition_rewrite(spark: SparkSession, lake: Lake, flights: DataFrame,
     return read_daily(spark, lake)
 
 
+BATCHES = "airport_batches"
+
+
+def store_batches(spark: SparkSession, lake: Lake, flights: DataFrame, batch_col: str = "month") -> None:
+    """Keep the airport sums of every batch in ``flights`` as a table of the Silver layer.
+
+    Sums of the same batches are replaced and all others stay, so that a batch can be added or
+    corrected at any time, by any process, without reading the flights of the others.
+    """
+    (rollups.tally(flights, [batch_col, *rollups.BY_AIRPORT.keys])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(lake.path("silver", BATCHES)))
+    lake.register(spark, "silver", BATCHES, partitioned=True)
+
+
+def merged_batches(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The airport rollup over all stored batches."""
+    return rollups.BY_AIRPORT.of(lake.read(spark, "silver", BATCHES))
+
+
 # --- Gold -----------------------------------------------------------------------------
 
 GOLD_TABLE = "flight_analytics"
@@ -265,8 +296,10 @@ def relational_load(spark: SparkSession, lake: Lake, airlines: DataFrame, airpor
     """Load the typed, key-checked relational copy: all checks first, then dimensions, then facts.
 
     The quality report must be clean; otherwise nothing is written and every
-    table reports ``loaded = false``.  Tables go to the lake's ``relational``
-    layer, or to a JDBC database when ``jdbc_url`` is given: there the tables
+    table reports ``loaded = false``.  Tables are written aside and become the
+    lake's ``relational`` layer in one step, so that a load that fails half-way
+    changes none of them.  When ``jdbc_url`` is given, they go to a database
+    instead: there the tables
     are dropped and recreated from :func:`relational_ddl` (types, lengths,
     NOT NULL, primary and foreign keys) and loaded dimensions first, one
     batched insert stream per partition.  Returns ``(table_name, rows, loaded)``.
@@ -278,14 +311,19 @@ def relational_load(spark: SparkSession, lake: Lake, airlines: DataFrame, airpor
               ("airports", conform_schema(airports, AIRPORT_SCHEMA)),
               ("flights", facts)]
     counts = {name: df.count() for name, df in tables}
-    if clean:
-        if jdbc_url:
-            _jdbc_recreate(spark, jdbc_url, jdbc_properties or {})
+    if clean and jdbc_url:
+        _jdbc_recreate(spark, jdbc_url, jdbc_properties or {})
         for name, df in tables:
-            if jdbc_url:
-                _jdbc_write(df, jdbc_url, name, jdbc_properties or {})
-            else:
-                lake.write(spark, df, "relational", name)
+            _jdbc_write(df, jdbc_url, name, jdbc_properties or {})
+    elif clean:
+        store = lake.relational(spark)
+        try:
+            version = store.publish(store.current(), {name: store.write(df, name) for name, df in tables})
+        except Exception:
+            store.discard()
+            raise
+        for name, _ in tables:
+            lake.register(spark, RELATIONAL, name, path=version.tables[name]["parts"][0]["path"])
     rows = [(name, counts[name], clean) for name, _ in tables]
     return spark.createDataFrame(rows, "table_name string, rows bigint, loaded boolean")
 

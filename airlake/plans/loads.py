@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlake.operators import ordering
 from airlake.plans import lake as layers
+from airlake.plans import refresh
+from airlake.plans.versions import VersionedTables
 from airlake.session import fresh_folder
 from airlake.sources import landing
 from airlake.sources.tables import (SOURCE_FILE, SOURCE_ROW, read_star, read_table,
@@ -53,6 +55,13 @@ def daily_partition_rewrite(spark: SparkSession, source_dir: str, month: int = 2
     return layers.daily_partition_rewrite(spark, new_lake(spark), flights, month)
 
 
+def rollup_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport rollup merged from stored sums, one batch of flights for each month."""
+    lake = new_lake(spark)
+    layers.store_batches(spark, lake, read_table(spark, source_dir, "flights"))
+    return layers.merged_batches(spark, lake)
+
+
 def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     flights, airlines, airports = read_star(spark, source_dir)
     return layers.gold_build(spark, new_lake(spark), flights, airlines, airports)
@@ -70,3 +79,11 @@ def relational_load(spark: SparkSession, source_dir: str) -> DataFrame:
     positioned = with_stored_position(read_table(spark, source_dir, "flights"))
     with_ids = ordering.dense_ids(positioned, [SOURCE_FILE], SOURCE_ROW)
     return layers.relational_load(spark, new_lake(spark), airlines, airports, flights, with_ids)
+
+
+def lake_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish Bronze, Silver and Gold together from the landed files and count their rows."""
+    _, airlines, airports = read_star(spark, source_dir)
+    store = VersionedTables(spark, fresh_folder(spark, "versioned-lake"))
+    version = refresh.refresh_lake(store, _lines(spark, source_dir), airlines, airports)
+    return refresh.published_tables(spark, version)

@@ -77,11 +77,6 @@ def flights_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.flights_by_airport(_flights(spark, source_dir))
 
 
-def rollup_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The airport rollup merged from the stored sums of monthly batches."""
-    return rollups.BY_AIRPORT.of(rollups.batch_tallies(_flights(spark, source_dir), "month"))
-
-
 def silver_input_prepare(spark: SparkSession, source_dir: str) -> DataFrame:
     return prepare.silver_input(_flights(spark, source_dir))
 

@@ -31,7 +31,7 @@ def test_airport_rollup_merges_any_split(star):
     flights, _, _ = star
     whole = rollups.flights_by_airport(flights).collect()
     for batch in (F.col("month"), F.xxhash64("flight_number") % 7, F.lit(0)):
-        merged = rollups.BY_AIRPORT.of(rollups.batch_tallies(flights.withColumn("b", batch), "b"))
+        merged = rollups.BY_AIRPORT.of(rollups.tally(flights.withColumn("b", batch), ["b", "origin_airport"]))
         assert_same_rows(merged.collect(), whole)
 
 
@@ -154,8 +154,8 @@ def test_bronze_ingest_of_one_batch(spark, lines, rows, rejects):
 
 def test_a_later_batch_joins_the_stored_tallies(star):
     flights, _, _ = star
-    early = rollups.batch_tallies(flights.where("month < 12"))
-    late = rollups.batch_tallies(flights.where("month = 12"))
+    early = rollups.tally(flights.where("month < 12"), ["month", "origin_airport"])
+    late = rollups.tally(flights.where("month = 12"), ["month", "origin_airport"])
     assert_same_rows(rollups.BY_AIRPORT.of(early.unionByName(late)).collect(),
                      rollups.flights_by_airport(flights).collect())
 

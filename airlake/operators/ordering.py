@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from airlake.operators.joins import is_bounded
 from airlake.session import materialize
 
 
+# Most groups (files) of a prefix that are named in its filter.
+NAMED_GROUPS = 1000
+
 # 2^53: hashes are mapped onto doubles in [0, 1) with this many steps.
 _UNIT = float(2 ** 53)
 
@@ -72,13 +77,26 @@ def stored_prefix(df: DataFrame, n: int, group_cols: list[str],
                   position_col: str) -> DataFrame:
     """The first ``n`` rows in stored order (groups in key order, then position).
 
-    Files that start past the prefix are dropped before their rows are
-    joined; no task ever holds more than its own split.
+    Groups that start past the prefix are left out.  While those that remain
+    are few, they are named in a filter, by which Spark opens the files of no
+    other group; a longer list is joined.  No task ever holds more than its
+    own split.
     """
-    offsets = _offsets_for_join(df, group_cols).where(F.col("_group_offset") < n)
-    joined = df.join(offsets, on=group_cols, how="inner")
-    kept = joined.where(F.col("_group_offset") + F.col(position_col) < n)
-    return kept.select(*df.columns)
+    offsets = materialize(group_offsets(df, group_cols), "group-offsets").where(
+        F.col("_group_offset") < n)
+    groups = offsets.limit(NAMED_GROUPS + 1).collect()
+    if len(groups) > NAMED_GROUPS:
+        joined = df.join(F.broadcast(offsets) if is_bounded(offsets) else offsets, group_cols)
+        return joined.where(F.col("_group_offset") + F.col(position_col) < n).select(*df.columns)
+    if not groups:
+        return df.limit(0)
+
+    def is_group(group) -> F.Column:
+        return reduce(and_, [F.col(c) == group[c] for c in group_cols])
+
+    last = max(groups, key=lambda group: group["_group_offset"])
+    return df.where(reduce(or_, map(is_group, groups))).where(
+        ~is_group(last) | (F.col(position_col) < n - last["_group_offset"]))
 
 
 def uniform_key(seed: int, identity_cols: list[str]) -> F.Column:

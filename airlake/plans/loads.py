@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import ordering
+from airlake.operators import airport_codes, ordering
 from airlake.plans import lake as layers
 from airlake.plans import refresh
 from airlake.plans.versions import VersionedTables
-from airlake.session import fresh_folder
+from airlake.session import fresh_folder, materialize
 from airlake.sources import landing
 from airlake.sources.tables import (SOURCE_FILE, SOURCE_ROW, read_star, read_table,
                                     with_stored_position)
@@ -87,3 +87,12 @@ def lake_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     store = VersionedTables(spark, fresh_folder(spark, "versioned-lake"))
     version = refresh.refresh_lake(store, _lines(spark, source_dir), airlines, airports)
     return refresh.published_tables(spark, version)
+
+
+def airport_code_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport behind every numeric code; flights are written to the lake with these airports."""
+    flights, _, airports = read_star(spark, source_dir)
+    matches = materialize(airport_codes.match_airport_codes(flights, airports), "airport-codes")
+    new_lake(spark).write(spark, airport_codes.with_airport_codes(flights, matches), "silver",
+                          "flights_recoded")
+    return matches

@@ -6,7 +6,6 @@ from the Gold join of the star schema.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,6 @@ from airlake.operators import joins, ordering, regression
 from airlake.session import materialize
 from airlake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_star, with_stored_position
 
-log = logging.getLogger(__name__)
 
 # Columns that tell Gold rows apart: the flight's stored position and the
 # dimension rows it matched.
@@ -55,11 +53,10 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delay_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-term inference; n, R2 and RMSE are logged with it."""
+    """Per-term inference; n, R2 and RMSE are printed with it."""
     _, fit = _fit(spark, source_dir)
     metrics = regression.ols_metrics(spark, fit).first()
-    log.info("delay regression: n=%s r2=%s rmse=%s", metrics["n"], metrics["r2"],
-             metrics["rmse"])
+    print(f"delay regression: n={metrics['n']} R2={metrics['r2']} RMSE={metrics['rmse']}")
     return regression.ols_inference(spark, fit)
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import joins, ordering, prepare, quality, quantiles, reports, rollups
+from airlake.operators import (joins, ordering, prediction, prepare, quality, quantiles, reports,
+                               rollups, rotations)
 from airlake.sources.tables import (SOURCE_FILE, SOURCE_ROW, read_star, read_table,
                                     with_stored_position)
 from airlake.schemas import FLIGHT_COLUMNS
@@ -78,7 +79,7 @@ def flights_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_input_prepare(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.silver_input(_flights(spark, source_dir))
+    return prepare.silver_input(prepare.normalize_names(_flights(spark, source_dir)))
 
 
 def flight_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,3 +165,12 @@ def route_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hub_daily_departures(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.hub_daily_departures(_flights(spark, source_dir))
+
+
+def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rotations.aircraft_rotations(_flights(spark, source_dir))
+
+
+def arrival_delay_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected arrival delays from October 2015 on, learned from the months before."""
+    return prediction.predict_arrival_delay(_flights(spark, source_dir))

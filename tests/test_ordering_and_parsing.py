@@ -206,3 +206,13 @@ def test_prefix_and_ids_across_several_files(spark, small_dir, tmp_path):
     by_id = [(r.flight_number, r.tail_number) for r in ids.orderBy("id")
              .select("flight_number", "tail_number").collect()]
     assert by_id == rows
+
+
+def test_prefix_opens_only_its_files(spark, tmp_path):
+    path = str(tmp_path / "eight.parquet")
+    spark.range(800).repartitionByRange(8, "id").write.parquet(path)
+    rows = with_stored_position(spark.read.parquet(path))
+    got = ordering.stored_prefix(rows, 10, [SOURCE_FILE], SOURCE_ROW)
+    assert sorted(r.id for r in got.collect()) == list(range(10))
+    scans = got._jdf.queryExecution().executedPlan().collectLeaves()
+    assert scans.apply(0).metrics().apply("numFiles").value() == 1

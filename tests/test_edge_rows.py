@@ -5,10 +5,15 @@ The rows are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from airlake.operators import joins, quality, reports, rollups
+from airlake.forecasting import series
+from airlake.functions.distributions import kurtosis_z, skew_z
+from airlake.operators import joins, prepare, quality, regression, reports, rollups
+from airlake.plans import lake as layers
 from airlake.schemas import AIRLINE_SCHEMA, AIRPORT_SCHEMA, FLIGHT_SCHEMA
 
 # id, year, month, day, airline, flight_number, origin, destination, scheduled_departure,
@@ -145,3 +150,84 @@ def test_orphans_reported(star):
     got = {r.column_name: r.violations
            for r in quality.orphan_key_check(flights, airlines, airports).collect()}
     assert got == {"airline": 1, "origin_airport": 1, "destination_airport": 1}
+
+
+def test_silver_input_types_and_fills(star):
+    flights, _, _ = star
+    got = {r.day * 100 + r.month: r for r in prepare.silver_input(flights.where("id IN (6, 7)").withColumns(
+        {"cancelled": F.lit(None).cast("int"), "weather_delay": F.lit(float("nan")),
+         "departure_delay": F.when(F.col("id") == 6, float("nan")).otherwise(F.col("departure_delay"))})).collect()}
+    assert tuple(got[201]) == (2015, 1, 2, "DL", "JFK", 0, None, None, 0.0)
+    assert tuple(got[102]) == (2015, 2, 1, "AA", "SFO", 0, 10.0, 60.0, 0.0)
+
+
+def test_flags_hide_delays_of_cancelled_flights(star):
+    flights, _, _ = star
+    got = [tuple(prepare.flight_flags(flights.where(f"id = {i}")).first())[5:] for i in (2, 3, 4, 5, 8)]
+    assert got == [(1, 0, 1, 20.0, 15.0), (1, 0, 0, 40.0, 60.0), (1, 1, 0, None, None),
+                   (0, 0, 0, 0.0, None), (0, 1, 1, None, None)]
+
+
+def _violations(report) -> dict:
+    return {(r.table_name, r.column_name): r.violations for r in report.collect() if r.violations}
+
+
+def test_key_and_length_rules_count_each_fault(spark, star):
+    flights, airlines, airports = star
+    bad = airlines.unionByName(spark.createDataFrame(
+        [("AA", None), ("AA", "x"), (None, "y"), (None, "é" * 101), ("DL", "é" * 100), ("TOO LONG CODE", "z")],
+        AIRLINE_SCHEMA))
+    late = flights.withColumn("airline", F.when(F.col("id") > 2, F.col("airline")))
+    assert _violations(quality.null_key_check(bad, airports, late)) == {
+        ("airlines", "iata_code"): 2, ("airlines", "airline"): 1, ("flights", "airline"): 2}
+    # AA and DL stand there twice or more, and there are codes without a value.
+    assert _violations(quality.dimension_key_check(bad, airports)) == {("airlines", "iata_code"): 3}
+    assert _violations(quality.length_check(bad, airports, late)) == {
+        ("airlines", "iata_code"): 1, ("airlines", "airline"): 1}
+    counts = quality.table_counts(bad, airports, flights.unionByName(flights)).collect()
+    assert {r.table_name: r.rows for r in counts} == {"airlines": 8, "airports": 3, "flights": 18}
+
+
+@pytest.mark.parametrize("columns", [["year"], ["origin_airport_name", "destination_airport_name", "airline_name"]])
+def test_gold_without_names_or_rows_is_refused(spark, tmp_path, columns):
+    gold = layers.Lake(str(tmp_path))
+    rows = spark.range(1 if columns == ["year"] else 0).select(*[F.lit("x").alias(c) for c in columns])
+    rows.write.parquet(gold.path("gold", layers.GOLD_TABLE))
+    with pytest.raises(layers.LoadError):
+        layers.gold_verify(spark, gold)
+
+
+def test_range_covers_actual_and_fitted(spark):
+    rows = spark.createDataFrame([(5.0, 7.5), (-3.0, 1.0), (6.0, -4.5)], "arrival_delay double, fitted double")
+    assert tuple(regression.fitted_value_range(rows).first()) == (-4.5, 7.5)
+
+
+def test_omnibus_of_a_published_sample():
+    # Cholesterol of 62 people in D'Agostino, Belanger and D'Agostino (1990): skewness 1.02, kurtosis 4.58.
+    assert skew_z(1.02, 62) == pytest.approx(3.14, abs=0.01)
+    assert kurtosis_z(4.58, 62) == pytest.approx(2.21, abs=0.01)
+
+
+def test_condition_number_of_an_orthogonal_design(spark):
+    rows = spark.createDataFrame([(x, x + e, i) for i, (x, e) in enumerate(
+        [(10.0, 1.0), (10.0, -1.0), (-10.0, 1.0), (-10.0, -1.5)])], "x double, arrival_delay double, i int")
+    fit = regression.ols_fit(rows, ["x"])
+    residuals = rows.select("i", (F.col("arrival_delay") - fit.fitted()).alias("residual"))
+    found = regression.ols_diagnostics(spark, residuals, fit, ["i"]).first()
+    assert found.condition_number == pytest.approx(10.0)
+
+
+def test_forecasts_are_split_labelled_and_ranked(spark):
+    months = [dt.date(2015, m, 1) for m in range(1, 13)]
+    values = spark.createDataFrame([("AA", m, float(i)) for i, m in enumerate(months, 1)],
+                                   "unique_id string, ds date, y double")
+    split = series.temporal_split(values, months[8]).collect()
+    assert [r.split for r in sorted(split, key=lambda r: r.ds)] == ["train"] * 9 + ["test"] * 3
+    forecasts = series.baseline_forecasts(values, months[8], 4)
+    labels = {(r.ds, r.horizon_set) for r in series.label_horizons(forecasts, values).collect()}
+    assert labels == {*((m, "holdout") for m in months[9:]), (dt.date(2016, 1, 1), "future")}
+    # The last training value is 9 and their mean 5; October to December hold 10, 11 and 12.
+    errors = series.holdout_mae(forecasts, values)
+    assert {tuple(r) for r in errors.collect()} == {("AA", "naive", 2.0, 3), ("AA", "mean", 6.0, 3)}
+    tie = errors.unionByName(spark.createDataFrame([("AA", "drift", 2.0, 3), ("AA", "zero", None, 0)], errors.schema))
+    assert [tuple(r) for r in series.best_model(tie).collect()] == [("AA", "drift", 2.0)]

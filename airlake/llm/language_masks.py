@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,6 @@ LEAST_SHARE = 1e-5
 LEAST_PART = 0.1
 PROBES = 4
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(text: str) -> np.ndarray:
@@ -35,25 +34,23 @@ def grams(text: str) -> np.ndarray:
 
 
 class LanguageMasks:
-    """A Bloom filter for each of up to 64 languages, stored slot by slot.
+    """A Bloom filter for each language, stored slot by slot.
 
-    Each slot holds one bit for every language, so the same probes answer for all of them: the
-    common bits of a gram's slots are the languages that list it.
+    Each slot holds one bit for every language, in words of 64, so the same probes answer for all of
+    them: the common bits of a gram's slots are the languages that list it.
     """
 
     def __init__(self, listed: dict[str, np.ndarray]):
         self.languages = sorted(listed)
-        if len(self.languages) > 64:
-            raise ValueError("at most 64 languages fit into one mask")
         most = max((len(g) for g in listed.values()), default=1)
         self.size = np.uint64(max(64, math.ceil(most * PROBES / math.log(2))))
-        self.slots = np.zeros(int(self.size), np.uint64)
-        self.false_hits = np.zeros(64)
-        for bit, language in enumerate(self.languages):
+        self.slots = np.zeros((len(self.languages) // 64 + 1, int(self.size)), np.uint64)
+        self.false_hits = np.zeros(len(self.slots) * 64)
+        for i, language in enumerate(self.languages):
+            slots, bit = self.slots[i // 64], np.uint64(1 << i % 64)
             for at in self._probes(listed[language]):
-                self.slots[at] |= np.uint64(1 << bit)
-            filled = np.count_nonzero(self.slots & np.uint64(1 << bit)) / int(self.size)
-            self.false_hits[bit] = filled ** PROBES
+                slots[at] |= bit
+            self.false_hits[i] = (np.count_nonzero(slots & bit) / int(self.size)) ** PROBES
 
     def _probes(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
         step = (hashes >> np.uint64(32)) | np.uint64(1)
@@ -62,17 +59,18 @@ class LanguageMasks:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language that lists most of the text's grams, and that share of them."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         hashes = grams(text)
-        masks = np.full(len(hashes), ~np.uint64(0))
-        for at in self._probes(hashes):
-            masks &= self.slots[at]
-        hits = np.zeros(64, np.int64)
-        for part in np.array_split(masks, len(masks) // 65536 + 1):
-            bits = np.unpackbits(part.view(np.uint8), bitorder="little").reshape(-1, 64)
-            hits += bits.sum(axis=0, dtype=np.int64)
-        shares = (hits / len(masks) - self.false_hits) / (1 - self.false_hits)
+        hits = np.zeros((len(self.slots), 64), np.int64)
+        for part in np.array_split(hashes, len(hashes) // 65536 + 1):
+            masks = np.full((len(self.slots), len(part)), ~np.uint64(0))
+            for at in self._probes(part):
+                masks &= self.slots[:, at]
+            for word, mask in zip(hits, masks):
+                bits = np.unpackbits(mask.view(np.uint8), bitorder="little").reshape(-1, 64)
+                word += bits.sum(axis=0, dtype=np.int64)
+        shares = (hits.ravel() / len(hashes) - self.false_hits) / (1 - self.false_hits)
         best = int(np.argmax(shares[:len(self.languages)]))
         return self.languages[best], float(np.clip(shares[best], 0, 1))
 
@@ -83,7 +81,8 @@ def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageMa
     share = labelled.groupBy("lang").agg(
         F.least(F.lit(1.0), training_docs / F.count("*")).alias("share"))
     million = 1_000_000
-    chosen = labelled.join(share, "lang").where(
+    # One row for each language: texts are not shuffled to meet it.
+    chosen = labelled.join(F.broadcast(share), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(million)) < F.col("share") * million)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,3 +121,18 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     return docs.select("doc_id", "text").mapInPandas(
         each, "doc_id long, lang_pred string, score double")
+
+
+def label_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``docs`` with ``lang`` as their texts have it, less those in which no language can be told."""
+    model = train(labelled)
+    at = docs.columns.index("lang")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.predict(text)[0] for text in batch["text"].to_pylist()]
+            labels = pa.array(found, batch.schema.field(at).type)
+            kept = pa.array([language != UNKNOWN for language in found], pa.bool_())
+            yield batch.set_column(at, batch.schema.field(at), labels).filter(kept)
+
+    return docs.mapInArrow(each, docs.schema)

@@ -239,6 +239,25 @@ def test_names_of_surroundings_do_not_hide_an_article(spark):
     assert got[3].text == _text(9, 400) + "\n\n" + whole
 
 
+def test_sampled_prints_lose_no_near_line():
+    rng = random.Random(6)
+    pairs = []
+    for n in [90, 150, 300, 900, 2500] * 40:
+        line = _text(rng.random(), n // 7)[:n]
+        near = list(line)
+        for _ in range(line_dedup.allowed_edits(len(line) - 2, 2) // 2):
+            near[rng.randrange(len(near))] = rng.choice("xyz")
+        pairs.append((line, "".join(near)))
+    for prints, least in ((line_dedup.PRINTS, 0.99), (float("inf"), 1)):
+        found = [{*line_dedup.line_prints([a], prints)[1]} & {*line_dedup.line_prints([b], prints)[1]}
+                 for a, b in pairs]
+        assert np.mean([bool(f) for f in found]) >= least
+    a, b = (line_dedup.character_counts([p[i] for p in pairs]) for i in (0, 1))
+    edits = np.array([sum(x != y for x, y in zip(*p)) for p in pairs])
+    assert (line_dedup.count_distance(a, b) <= 2 * edits).all()
+    assert np.mean(line_dedup.count_distance(a, np.roll(b, 5, 0)) > 2 * edits) > 0.8
+
+
 def test_held_out_languages(spark):
     def texts(letters, seed):
         rng = random.Random(seed)
@@ -251,6 +270,33 @@ def test_held_out_languages(spark):
     assert got[20].score == 0 and all(0 < got[i].score <= 1 for i in range(20))
 
 
+def test_a_hundred_languages(spark):
+    rng = random.Random(8)
+    letters = [chr(0x4E00 + i) for i in range(500)]
+    texts = [" ".join("".join(rng.choice(letters[i * 5:i * 5 + 5]) for _ in range(6)) for _ in range(40))
+             for i in range(100)]
+    listed = {f"l{i:02}": np.unique(language_masks.grams(t)) for i, t in enumerate(texts)}
+    model = language_masks.LanguageMasks(listed)
+    assert [model.predict(t)[0] for t in texts] == sorted(listed)
+    assert {model.predict(t) for t in ("\u00bd \u00b2 12", "_ _", "", None)} == {("und", 0.0)}
+
+
+def test_learning_languages_shuffles_no_text(spark, capsys):
+    docs = _docs(spark, [_text(i, 30) for i in range(20)])
+    seen = []
+    plans = type(docs).toPandas
+
+    def keep(df):
+        df.explain("formatted")
+        seen.append(capsys.readouterr().out)
+        return plans(df)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(docs), "toPandas", keep)
+        language_masks.train(docs)
+    exchanges = [part for part in seen[0].split("\n\n") if ") Exchange" in part]
+    assert exchanges and not any("text" in part for part in exchanges)
+
+
 def test_simhash_groups_match_brute_force(spark):
     base = [_text(i, 60) for i in range(40)]
     texts = base + [t.replace(" ", "  ", 1).upper() for t in base[:9]] + [

@@ -29,8 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 MARKUP = re.compile(r"""
     <!--.*?(?:-->|\Z)
   | <(script|style|template|noscript|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)
-  | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
-  | <[!?/][^>]*>""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
+  | <(/?)([a-z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>
+  | <[!?/][^<>]*>""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 # Words in element names, classes, ids and roles that tell what an element is for.
@@ -40,7 +40,10 @@ SURROUNDING = frozenset("""ad ads advert adverts advertisement alert aside banne
     navigation newsletter notice notification option pager pagination popup promo promoted
     reactions related replies reply respond search select share sharing sidebar signup social
     sponsor sponsored subscribe subscription tags textarea toolbar widget""".split())
+# Of these, the words for what readers write: it can be longer than the article.
+READERS = frozenset("comment comments disqus reactions replies reply respond".split())
 CENTRAL = frozenset("article content entry main post prose story".split())
+LINK = re.compile(r"\bhref\b", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The names of a heading tell what its section is about, not what it is for.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -53,7 +56,7 @@ def purpose_of(tag: str, attributes: str) -> str:
     names = " ".join([tag, *NAMES.findall(attributes)])
     parts = {part.lower() for part in NAME_PARTS.findall(names)}
     if parts & SURROUNDING:
-        return "surrounding"
+        return "comments" if parts & READERS else "surrounding"
     return "central" if parts & CENTRAL and tag in BLOCKS else ""
 
 
@@ -64,16 +67,17 @@ class PageTree:
     own; other inline mark-up belongs to its block.  Missing end tags close where their parent
     does, a paragraph also at the next block.
 
-    What surrounds the content is smaller than it: the name of an element with more than half of
-    the page's text outside links, such as a form around the whole page, does not count, unless the
-    page has an article outside of it.
+    Where no element outside of all surroundings has a long text, the largest of them holds the
+    content: the name of an element with more than half of the page's text outside links, such as a
+    form around the whole page, does not count then, unless the page has an article outside of it.
     """
 
     def __init__(self, html: str):
         self.parent, self.purpose, self.letters, self.linked = [-1], [""], [0], [0]
         self.pieces: list[tuple[int, int, str]] = []
         self.open: list[tuple[str, int]] = [("", 0)]
-        self.block = self.links = at = 0
+        self.tags: Counter = Counter()          # how many of each are open; links count as "link"
+        self.block = at = 0
         for markup in MARKUP.finditer(html):
             if markup.start() > at:
                 self._text(html[at:markup.start()])
@@ -88,37 +92,52 @@ class PageTree:
 
     def _weigh_names(self) -> None:
         own = [letters - linked for letters, linked in zip(self.letters, self.linked)]
+        comments = [purpose == "comments" for purpose in self.purpose]
+        self.purpose = ["surrounding" if c else p for c, p in zip(comments, self.purpose)]
+        around, free = [False] * len(own), own[0] >= LONG_TEXT
+        for node in range(1, len(own)):
+            around[node] = around[self.parent[node]] or self.purpose[node] == "surrounding"
+            free |= own[node] >= LONG_TEXT and not around[node]
         articles = [int(purpose == "central") for purpose in self.purpose]
         for node in range(len(own) - 1, 0, -1):
             own[self.parent[node]] += own[node]
             articles[self.parent[node]] += articles[node]
         for node in range(1, len(own)):
             if self.purpose[node] == "surrounding":
-                if 2 * own[node] <= own[0] or articles[node] < articles[0]:
+                if free or 2 * own[node] <= own[0] or articles[node] < articles[0]:
                     continue
-                self.purpose[node] = ""
+                self.purpose[node], comments[node] = "", False
             if self.purpose[self.parent[node]] in ("surrounding", "surrounded"):
                 self.purpose[node] = "surrounded"
+                comments[node] |= comments[self.parent[node]]
+        self.comments = comments
 
     def _text(self, data: str) -> None:
         node = self.open[-1][1]
         self.pieces.append((node, self.block, unescape(data) if "&" in data else data))
         self.letters[node] += len(data)
-        if self.links:
+        if self.tags["link"]:
             self.linked[node] += len(data)
 
+    def _close(self, tag: str) -> None:
+        """Close the last open element of that name, and all that are open inside of it."""
+        while self.tags[tag]:
+            name, _ = self.open.pop()
+            self.tags[name] -= 1
+            if name == tag:
+                return
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.block += 1
-            for at, (name, _) in enumerate(self.open):
-                if name == "p":
-                    del self.open[at:]
-                    break
+            self._close("p")
         if tag in VOID:
             if tag == "br":
                 self._text(" ")
             return
-        self.links += tag == "a"
+        if tag == "a":
+            self._close("link")
+            tag = "link" if LINK.search(attributes) else tag
         node = self.open[-1][1]
         purpose = purpose_of(tag, attributes)
         if purpose or tag in BLOCKS:
@@ -128,20 +147,20 @@ class PageTree:
             self.linked.append(0)
             node = len(self.parent) - 1
         self.open.append((tag, node))
+        self.tags[tag] += 1
 
     def _end(self, tag: str) -> None:
         self.block += tag in BLOCKS
-        self.links -= tag == "a" and self.links > 0
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
+        self._close("link" if tag == "a" and self.tags["link"] else tag)
 
     def features(self) -> list[list[str]]:
-        """Marks of each element; the lack of a mark, such as a short text, says nothing."""
-        return [[mark for mark, found in (("long text", letters >= LONG_TEXT),
-                                          ("links", 2 * linked > letters)) if found]
-                for letters, linked in zip(self.letters, self.linked)]
+        """Marks of each element; the lack of a mark, such as a short text, says nothing.
+
+        Nor does a long text among readers' comments.
+        """
+        return [[mark for mark, found in (
+            ("long text", letters >= LONG_TEXT and not comment), ("links", 2 * linked > letters)) if found]
+                for letters, linked, comment in zip(self.letters, self.linked, self.comments)]
 
     def labels(self) -> list[bool | None] | None:
         """The page's own mark-up of its content: inside an article or outside of it.

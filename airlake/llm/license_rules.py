@@ -131,15 +131,23 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("All rights reserved", ("all-rights",)),
 )
 
+# Where a wording names somebody: the pattern that stands for it, and the name used in SENTENCES.
+NAMED = re.compile(r"^neither the names? of .+? nor the names of (?:its|their|any) contributors")
+HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+# Most other sentences between two sentences of one rule.
+MOST_BETWEEN = 20
+
 # A sentence ends at a mark followed by white space, at a semicolon or colon, and with its line
 # where the next line starts a new sentence or list item.
-SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?:](?=\S)|\n(?=[ \t*#/]*[a-z0-9(\"]))+")
+SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?:](?=\S)|[.](?=\s+nor\b)|\n(?=[ \t*#/]*[a-z0-9(\"]))+")
+# The line by which source files name their licences.
+DECLARED = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n*<]+)", re.IGNORECASE)
 NOT_WORD = re.compile(r"[\W_]+")
 
 
 def normalise(sentence: str) -> str:
     """Lower-case words with single spaces; marks, quotes and comment signs do not count."""
-    return NOT_WORD.sub(" ", sentence).strip().lower()
+    return NAMED.sub(HOLDER, NOT_WORD.sub(" ", sentence).strip().lower())
 
 
 def beginnings(known: Mapping[str, str]) -> frozenset[str]:
@@ -149,8 +157,8 @@ def beginnings(known: Mapping[str, str]) -> frozenset[str]:
 
 
 def known_sentences(text: str, known: Mapping[str, str],
-                    begun: frozenset[str]) -> list[tuple[str, int, int]]:
-    """Name and character range of the known wordings, each as long as possible.
+                    begun: frozenset[str]) -> list[tuple[str, int, int, int]]:
+    """Name, character range and last sentence of the known wordings, each as long as possible.
 
     A wording begins and ends with a sentence of the text and may have further ends in between.
     """
@@ -162,7 +170,7 @@ def known_sentences(text: str, known: Mapping[str, str],
         last, longest = at, None
         while words in begun:
             if words in known:
-                longest = (known[words], start, parts[last][2]), last
+                longest = (known[words], start, parts[last][2], last), last
             last += 1
             if last == len(parts):
                 break
@@ -178,20 +186,27 @@ def find_licences(text: str | None, known: Mapping[str, str], begun: frozenset[s
                   rules: Sequence[tuple[str, tuple[str, ...]]]) -> list[dict]:
     """Licences recognised in one text, with the character range of their sentences.
 
-    Sentences that are not known may stand between those of a rule.
+    Up to ``MOST_BETWEEN`` other sentences may stand between two of a rule.  Licences that a file's
+    identifier line names count too.
     """
     found = known_sentences(text or "", known, begun)
     identifiers, at, licences = tuple(f[0] for f in found), 0, []
     while at < len(found):
         for licence, order in rules:
-            if identifiers[at:at + len(order)] == order:
+            run = found[at:at + len(order)]
+            if identifiers[at:at + len(order)] == order and all(
+                    b[3] - a[3] <= MOST_BETWEEN + 1 for a, b in zip(run, run[1:])):
                 licences.append({"license": licence, "start": found[at][1],
                                  "end": found[at + len(order) - 1][2]})
                 at += len(order)
                 break
         else:
             at += 1
-    return licences
+    names = {licence.lower(): licence for licence, _ in rules}
+    for line in DECLARED.finditer(text or ""):
+        licences += [{"license": names[name], "start": line.start(), "end": line.end()}
+                     for name in re.findall(r"[\w.+-]+", line[1].lower()) if name in names]
+    return sorted(licences, key=lambda found: found["start"])
 
 
 def scan_licences(docs: DataFrame, sentences: Mapping[str, Sequence[str]] = SENTENCES,

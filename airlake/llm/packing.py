@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,10 @@ PIECES_PER_TASK = 200_000
 SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
                  r"|\s++$|\s+(?!\S)|\s")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# White space as the split pattern knows it.  The pattern gives up on runs of several hundred thousand
+# characters before a word, so such runs are split off first, but for their last character.
+BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANK = re.compile(f"(?<!{BLANK}){BLANK}{{10000,}}+")
 
 
 def default_ranks() -> str:
@@ -41,9 +46,16 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> array:
-    if any(s in text for s in SPECIAL_TOKENS):
-        return array("I", encoding.encode(text, allowed_special="all"))
-    return array("I", encoding.encode_ordinary(text))
+    parts, at = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) > 10_000 else ():
+        if run.end() < len(text):
+            parts += [text[at:run.start()], text[run.start():run.end() - 1]]
+            at = run.end() - 1
+    special = any(s in text for s in SPECIAL_TOKENS)
+    ids = array("I")
+    for part in [*parts, text[at:]]:
+        ids.extend(encoding.encode(part, allowed_special="all") if special else encoding.encode_ordinary(part))
+    return ids
 
 
 def token_pieces(docs: DataFrame, ranks_path: str | None = None,

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.session import materialize
@@ -22,7 +22,10 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SHARES = {"symbols_per_word": 0.02, "duplicate_line_share": 0.1, "repeated_word_share": 0.1,
           "mean_word_length": 1.0}
 HIGH = 0.9
-SMALL_GROUP = 200
+#: Documents of a source that weigh as much as all of its language.
+LANGUAGE_WEIGHT = 200
+#: Relative width of a sketch's bins.
+BIN_WIDTH = 0.01
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -64,28 +67,42 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "source", "text").mapInPandas(each, schema)
 
 
-def _limits(sketches: Column, margin: float) -> Column:
-    return F.kll_sketch_get_quantile_double(sketches, F.lit(HIGH)) + F.lit(margin)
+def _high(bins: DataFrame, *group: str) -> DataFrame:
+    """``n`` and the ``HIGH`` quantile of every group's sketch: the upper edge of the bin it lies in."""
+    merged = bins.groupBy(*group, "measure", "bin").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group, "measure")
+    upto = F.sum("n").over(whole.orderBy("bin"))
+    reached = merged.withColumns({"upto": upto, "size": F.sum("n").over(whole)}).where(
+        F.col("upto") >= HIGH * F.col("size"))
+    edge = F.min(F.coalesce(F.pow(F.lit(1 + BIN_WIDTH), F.col("bin")), F.lit(0.0)))
+    return reached.groupBy(*group, "measure").agg(F.max("size").alias("n"), edge.alias("high"))
 
 
 def adaptive_limits(shares: DataFrame) -> DataFrame:
     """Upper limits of every measure for each language and source (``of_lang``, ``of_source``).
 
-    A limit is the ``HIGH`` quantile of the group plus the measure's margin, so it follows the group
-    also where most documents share one value, and can be stricter than the base rule.  The
-    quantiles come from sketches, which tasks build side by side and merge.  The sketches
-    of one language's sources merge again into the language's own, which stands in for sources of
-    fewer than ``SMALL_GROUP`` documents.
+    A limit is a high value of the group plus the measure's margin, so it follows the group also
+    where most documents share one value, and can be stricter than the base rule.  The high value is
+    the mean of the source's and the language's ``HIGH`` quantiles, weighted by the source's
+    documents and ``LANGUAGE_WEIGHT``: it moves smoothly as a source grows.
+
+    Quantiles come from sketches that count values in bins of equal relative width.  Tasks count side
+    by side and counts add up, so the same documents always give the same limits.
     """
-    by_source = materialize(shares.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(s).alias(s) for s in SHARES]),
-        "sketches")
-    by_lang = by_source.groupBy(F.col("lang").alias("any_source")).agg(
-        *[F.kll_merge_agg_double(s).alias(f"all_{s}") for s in SHARES])
-    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("any_source"))).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[
-            F.when(F.col("n") < SMALL_GROUP, _limits(F.col(f"all_{s}"), margin))
-            .otherwise(_limits(F.col(s), margin)).alias(f"max_{s}") for s, margin in SHARES.items()])
+    def bin_of(share: str) -> Column:
+        return F.when(F.col(share) > 0, F.ceil(F.log(share) / F.log(F.lit(1 + BIN_WIDTH))))
+
+    measures = F.array(*[F.struct(F.lit(s).alias("measure"), bin_of(s).alias("bin")) for s in SHARES])
+    bins = materialize(shares.select("lang", "source", F.explode(measures).alias("m")).groupBy(
+        "lang", "source", "m.measure", "m.bin").agg(F.count("*").alias("n")), "sketches")
+    of_lang = _high(bins, "lang").select(
+        F.col("lang").alias("any_source"), F.col("measure").alias("of"), F.col("high").alias("all_high"))
+    both = _high(bins, "lang", "source").join(
+        of_lang, F.col("lang").eqNullSafe(F.col("any_source")) & (F.col("measure") == F.col("of")))
+    high = ((F.col("n") * F.col("high") + LANGUAGE_WEIGHT * F.col("all_high"))
+            / (F.col("n") + LANGUAGE_WEIGHT))
+    return both.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(*[
+        F.max(F.when(F.col("measure") == s, high + margin)).alias(f"max_{s}") for s, margin in SHARES.items()])
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -469,3 +470,65 @@ def test_word_pieces_match_greedy_search():
     for size in range(7):
         for word in map("".join, itertools.product("abcdé", repeat=size)):
             assert counter.count("_" + word) == greedy("_" + word), word
+
+
+def test_long_blank_runs_are_tokenised(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    named = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    blank = " " * 1_000_000
+    texts = [f"a{blank}b", f"a{blank}", "\n" * 20_000 + " x\t" + " \n" * 30_000 + "1 <|endoftext|>" + "\x1f" * 9]
+    for text in texts:
+        got = packing.token_ids(packing.load_encoding(packing.default_ranks()), text).tolist()
+        assert got == named.encode(text, add_special_tokens=False).ids
+
+
+def _page_texts(spark, *html):
+    pages = spark.createDataFrame(
+        [*enumerate(html), *[(100 + i, PAGE % _text(i, 50)) for i in range(8)]],
+        "page_id long, html string").selectExpr("page_id", "'u' AS url", "html", "1 AS text")
+    got = _rows(html_extract.extract_main_text(pages), "page_id")
+    return [got[i].text for i in range(len(html))]
+
+
+def test_unclosed_anchors_and_long_comments(spark):
+    texts = [_text(i, 30) for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in texts)
+    comments = "<div class='comments'>" + "".join(f"<p>{_text(i, 80)}</p>" for i in range(20, 30)) + "</div>"
+    got = _page_texts(spark, f"<body><a name=top><article>{body}</article>", f"<body><div>{body}</div>{comments}",
+                      f"<body><article><p><a href=/x>Link</p>{body}</article>")
+    whole = "\n\n".join(texts)
+    assert got == [whole, whole, "Link\n\n" + whole]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<a title='", "<!x ", "</b>", "<p><i>", "<!-", '<b x="'])
+def test_broken_markup_takes_no_longer_than_its_length(part):
+    start = time.process_time()
+    html_extract.PageTree(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_bsd_texts_name_their_own_organisation(spark):
+    grant, source, binary = (license_rules.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    names = ["the University of Somewhere", "Made Up Labs, Inc.", "the <ORGANIZATION>", "Q", "the copyright holder"]
+    texts = [f"{grant}:\n\n1. {source}.\n\n2. {binary}.\n\n3. Neither the name of {n} nor the names of its "
+             "contributors may be used to\n   endorse or promote products derived from this software without "
+             "specific prior written\n   permission.\n" for n in names]
+    half = license_rules.SENTENCES["mit-grant"][0], license_rules.SENTENCES["mit-notice"][0]
+    texts += ["# SPDX-License-Identifier: Apache-2.0\nimport os\n", "/* SPDX-License-Identifier: MIT */\nint x;",
+              half[0] + ". Hm. " + half[1] + ".", half[0] + ". " + "Something else. " * 1000 + half[1] + "."]
+    got = _rows(license_rules.scan_licences(_docs(spark, texts)))
+    assert [got[i].licenses for i in range(len(texts))] == [["BSD-3-Clause"]] * 5 + [["Apache-2.0"], ["MIT"], ["MIT"], []]
+
+
+def test_limits_move_smoothly_and_repeat(spark):
+    values = [(("xx", source), v) for source, n, v in (("small", 199, 0.5), ("large", 3000, 0.1)) for _ in range(n)]
+
+    def limits(rows):
+        table = spark.createDataFrame([(*group, *[v] * 4) for group, v in rows],
+                                      ["lang", "source", *quality_fences.SHARES])
+        return {r.of_source: r.max_symbols_per_word for r in quality_fences.adaptive_limits(table).collect()}
+    before, again, after = limits(values), limits(values[::-1]), limits([*values, (("xx", "small"), 0.5)])
+    assert before == again and abs(after["small"] - before["small"]) < 0.01
+    # Half of the small source's own high value, half of its language's.
+    assert before["small"] == pytest.approx((0.5 + 0.1) / 2 + 0.02, abs=0.01)
+    assert before["large"] == pytest.approx(0.12, abs=0.01)

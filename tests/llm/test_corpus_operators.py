@@ -125,6 +125,16 @@ def test_counts_never_rule_out_texts_within_edits():
     assert not line_dedup.may_be_near(*line_dedup.odd_counts(["a quiet morning", "lexical budgets"]), 2)
 
 
+def test_edit_distances_equal_those_by_the_whole_table():
+    rng = random.Random(5)
+    a = ["".join(rng.choices("ab\0\U0001F600", k=rng.randint(0, 40))) for _ in range(600)]
+    b = ["".join(c for c in x if rng.random() > 0.1) + rng.choice(["", "a", "bab"]) for x in a]
+    true = np.array([_edits(x, y) for x, y in zip(a, b)])
+    for edits in (0, 1, 3, 8, 20):
+        found = line_dedup.edit_distances(a, b, edits)
+        assert (np.where(true <= edits, found == true, found > edits)).all()
+
+
 def test_lines_within_edits_are_found(spark):
     rng = random.Random(2)
     base = ["".join(rng.choice("abcdef ") for _ in range(rng.randint(20, 60))) for _ in range(40)]

@@ -31,6 +31,10 @@ def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.landing_manifest(_lines(spark, source_dir))
 
 
+def landing_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.landing_layouts(_lines(spark, source_dir))
+
+
 def flights_csv_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.parse_flight_lines(_lines(spark, source_dir))
 

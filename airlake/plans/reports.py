@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import (joins, ordering, prediction, prepare, quality, quantiles, reports,
-                               rollups, rotations)
+from airlake.operators import (connections, drift, effects, joins, ordering, prediction, prepare, quality,
+                               quantiles, reports, rollups, rotations)
 from airlake.sources.tables import (SOURCE_FILE, SOURCE_ROW, read_star, read_table,
                                     with_stored_position)
 from airlake.schemas import FLIGHT_COLUMNS
@@ -174,3 +174,15 @@ def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrival_delay_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected arrival delays from October 2015 on, learned from the months before."""
     return prediction.predict_arrival_delay(_flights(spark, source_dir))
+
+
+def missed_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return connections.missed_connections(_flights(spark, source_dir))
+
+
+def delay_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return effects.delay_effects(_flights(spark, source_dir))
+
+
+def feed_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drift.feed_drift(_flights(spark, source_dir))

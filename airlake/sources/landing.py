@@ -96,6 +96,30 @@ def landing_manifest(lines: DataFrame) -> DataFrame:
                       (F.col("lines") > 1).alias("has_data"))
 
 
+def landing_layouts(lines: DataFrame) -> DataFrame:
+    """One row per column layout of the landed files, with what it lacks, adds and repeats.
+
+    A layout is a header's names in order, trimmed and in lower case.  ``data_lines`` counts the lines
+    after the headers, ``first_file`` is the first of its files by name.  Files without a header line
+    are left out.
+    """
+    names = F.transform(F.split("line", ",", -1), lambda n: F.lower(trim_field(n)))
+    files = lines.groupBy("file_name").agg(
+        F.max(F.when(F.col("line_no") == HEADER_LINE, names)).alias("names"),
+        F.count_if(F.col("line_no") > HEADER_LINE).alias("data_lines"))
+    layouts = files.where("names IS NOT NULL").groupBy("names").agg(
+        F.count("*").alias("files"), F.sum("data_lines").alias("data_lines"),
+        F.min("file_name").alias("first_file"))
+    wanted = F.array(*[F.lit(name) for name, _ in FLIGHT_FIELDS])
+    repeated = F.filter(F.array_distinct("names"),
+                        lambda n: F.size(F.filter("names", lambda other: other == n)) > 1)
+    return layouts.select(
+        F.array_join("names", ",").alias("layout"), "files", "data_lines",
+        F.array_join(F.array_except(wanted, "names"), ",").alias("missing_columns"),
+        F.array_join(F.array_except("names", wanted), ",").alias("unknown_columns"),
+        F.array_join(repeated, ",").alias("repeated_columns"), "first_file")
+
+
 def file_checks(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per landed file: status 'loaded' or 'rejected', data lines, and the first failing reason.
 
@@ -289,3 +313,30 @@ FILE_CHECKS_SQL = (
 BRONZE_ROWS_SQL = (
     "SELECT * FROM (" + FLIGHTS_CSV_PARSE_SQL + ") b WHERE b.file_name IN "
     "(SELECT file_name FROM (" + FILE_CHECKS_SQL + ") s WHERE s.status = 'loaded')")
+
+# DuckDB statement of the layouts: header names as rows, numbered by their place.
+LANDING_LAYOUTS_SQL = f"""
+WITH wanted AS (
+    SELECT unnest({[name for name, _ in FLIGHT_FIELDS]}) AS name,
+           unnest(range({len(FLIGHT_FIELDS)})) AS place),
+headers AS (
+    SELECT file_name, list_transform(string_split(line, ','), lambda n: lower(trim(n, E' \\t\\r\\n'))) AS names
+    FROM landing_lines WHERE line_no = 1),
+layouts AS (
+    SELECT array_to_string(names, ',') AS layout, any_value(names) AS names,
+           count(DISTINCT file_name) AS files, count(*) FILTER (line_no > 1) AS data_lines,
+           min(file_name) AS first_file
+    FROM headers JOIN landing_lines USING (file_name) GROUP BY layout),
+cells AS (
+    SELECT layout, name, min(place) AS place, count(*) AS n
+    FROM (SELECT layout, unnest(names) AS name, unnest(range(len(names))) AS place FROM layouts)
+    GROUP BY layout, name)
+SELECT layout, files, data_lines,
+       coalesce((SELECT string_agg(name, ',' ORDER BY place) FROM wanted
+                 WHERE NOT list_contains(l.names, wanted.name)), '') AS missing_columns,
+       coalesce((SELECT string_agg(name, ',' ORDER BY place) FROM cells
+                 WHERE cells.layout = l.layout AND name NOT IN (SELECT name FROM wanted)), '') AS unknown_columns,
+       coalesce((SELECT string_agg(name, ',' ORDER BY place) FROM cells
+                 WHERE cells.layout = l.layout AND n > 1), '') AS repeated_columns, first_file
+FROM layouts l
+"""

@@ -5,6 +5,8 @@ several, header first or last.  Each batch therefore stores its lines, takes
 all lines seen so far of the files that it touches, and checks and parses
 these files anew; of a file handled more than once, the last batch counts.
 So the result does not depend on how the lines are spread over part files.
+Stored lines are parted by a hash of their file's name, and a batch opens only
+the parts that its files are in.
 
 Every write replaces only the partition of its batch id, so a batch replayed
 after a stop writes the same rows again instead of adding them: with the
@@ -25,16 +27,17 @@ from airlake.sources.landing import file_checks, lines_from_text_batch
 
 BATCH_COLUMN = "_batch_id"
 _BATCH = [StructField(BATCH_COLUMN, IntegerType())]
-LINE_STORE = StructType(LANDING_SCHEMA.fields + _BATCH)
+PART_COLUMN, PARTS = "_file_part", 256
+LINE_STORE = StructType([*LANDING_SCHEMA.fields, StructField(PART_COLUMN, IntegerType()), *_BATCH])
 ROW_STORE = StructType(BRONZE_FLIGHT_SCHEMA.fields + _BATCH)
 FILE_STORE = StructType([StructField("file_name", StringType()), StructField("status", StringType()),
                          StructField("reason", StringType()), *_BATCH])
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_partition(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+     .partitionBy(*parts, BATCH_COLUMN).parquet(path))
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, bronze_path: str, files_path: str,
@@ -44,11 +47,15 @@ def ingest_batch(lines: DataFrame, batch_id: int, bronze_path: str, files_path:
     The touched files' names filter the stored lines; only those files are read whole.
     """
     spark = lines.sparkSession
-    _write_partition(lines.select(*LANDING_SCHEMA.names), lines_path, batch_id)
+    part = F.pmod(F.xxhash64("file_name"), F.lit(PARTS)).cast("int")
+    _write_partition(lines.select(*LANDING_SCHEMA.names, part.alias(PART_COLUMN)), lines_path, batch_id,
+                     PART_COLUMN)
     stored = spark.read.schema(LINE_STORE).parquet(lines_path)
-    touched = stored.where(F.col(BATCH_COLUMN) == batch_id).select("file_name").distinct()
-    whole = materialize(stored.where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-                        .join(touched, "file_name", "left_semi"), "landed-files")
+    new = stored.where(F.col(BATCH_COLUMN) == batch_id)
+    parts = [row[0] for row in new.select(PART_COLUMN).distinct().collect()]
+    seen = stored.where(F.col(PART_COLUMN).isin(parts) & (F.col(BATCH_COLUMN) <= batch_id))
+    whole = materialize(seen.select(*LANDING_SCHEMA.names).join(
+        new.select("file_name").distinct(), "file_name", "left_semi"), "landed-files")
     status = materialize(file_checks(whole), "file-status")
     _write_partition(bronze_rows(loadable_lines(whole, status)), bronze_path, batch_id)
     _write_partition(status, files_path, batch_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import string
 import time
 
 import numpy as np
@@ -269,6 +270,16 @@ def test_sampled_prints_lose_no_near_line():
     assert np.mean(line_dedup.count_distance(a, np.roll(b, 5, 0)) > 2 * edits) > 0.8
 
 
+def test_evenly_spread_edits_leave_a_common_print():
+    rng = random.Random(3)
+    for _ in range(300):
+        line = "".join(rng.choices(string.ascii_lowercase, k=2099))
+        near = "".join("#" if i % 21 == 20 else c for i, c in enumerate(line))
+        assert sum(x != y for x, y in zip(line, near)) == line_dedup.allowed_edits(2099, 2)
+        number, prints = line_dedup.line_prints([line, near])
+        assert {*prints[number == 0]} & {*prints[number == 1]}
+
+
 def test_held_out_languages(spark):
     def texts(letters, seed):
         rng = random.Random(seed)

@@ -25,6 +25,7 @@ from airlake.sources.landing import file_checks, header_positions, parse_flight_
 
 
 RELATIONAL = "relational"
+LINES_TOGETHER = 1_000_000
 
 
 class LoadError(RuntimeError):
@@ -120,8 +121,12 @@ def bronze_batch_append(spark: SparkSession, lake: Lake, lines: DataFrame,
     restarted from the first batch never keeps rows of an earlier, stopped
     run.  ``stop_after`` ends the run after that many batches (to exercise a
     stop).  Files failing the checks are skipped.  Returns the table read back.
+
+    All files are checked and parsed together and kept by batch, so that loading
+    a batch reads nothing else.
     """
-    status = file_checks(lines)
+    headers = materialize(header_positions(lines), "file-headers")
+    status = file_checks(lines, headers)
     files = status.where(F.col("status") == "loaded").select("file_name")
     # One row per file: an unpartitioned window over the file list is small.
     rank = F.row_number().over(Window.orderBy("file_name")) - 1
@@ -133,16 +138,17 @@ def bronze_batch_append(spark: SparkSession, lake: Lake, lines: DataFrame,
     if n_batches is None:
         spark.createDataFrame([], BRONZE_FLIGHT_SCHEMA).write.mode("overwrite").parquet(path)
     else:
-        headers = materialize(header_positions(lines), "file-headers")
         last = n_batches if stop_after is None else min(n_batches, stop_after - 1)
+        taken = batches.where(F.col("_batch") <= last)
+        shared, taken = (F.broadcast(t) if joins.is_bounded(t) else t for t in (headers, taken))
+        # Lines of a batch lie together, those of a very long one in several tasks.
+        rows = materialize(
+            bronze_rows(lines.join(taken.select("file_name"), "file_name", "left_semi")
+                        .repartition("file_name", F.floor(F.col("line_no") / LINES_TOGETHER)), shared)
+            .join(taken, "file_name"), "batch-rows", "_batch")
         for b in range(0, last + 1):
-            # At most files_per_batch names: the filter reaches the scan, so a
-            # batch reads only its own files' row groups.
-            names = [r.file_name for r in batches.where(F.col("_batch") == b).collect()]
-            batch_lines = lines.where(F.col("file_name").isin(names))
-            batch_headers = F.broadcast(headers.where(F.col("file_name").isin(names)))
             mode = "overwrite" if b == 0 else "append"
-            (bronze_rows(batch_lines, batch_headers)
+            (rows.where(F.col("_batch") == b).select(*BRONZE_FLIGHT_SCHEMA.names)
              .write.mode(mode).option("compression", "snappy").parquet(path))
     lake.register(spark, "bronze", "flights")
     return spark.read.parquet(path)

@@ -65,17 +65,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 _written: list[str] = []
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, *parts: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and continue from the files.
 
     This cuts the lineage (a lost executor recomputes from the files, not from
     the sources), computes the input exactly once -- a reliable checkpoint
     would compute it a second time to save it -- and gives the planner the
-    real size of the result.  :func:`remove_intermediates` deletes the files.
+    real size of the result.  A reader of some values of the columns ``parts``
+    opens only their files.  :func:`remove_intermediates` deletes the files.
     """
     path = fresh_folder(df.sparkSession, purpose)
     _written.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=list(parts) or None)
     return df.sparkSession.read.parquet(path)
 
 

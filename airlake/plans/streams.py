@@ -36,8 +36,7 @@ def airport_rollup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows of every accepted landed file; rejected files are listed with their reason."""
     root = fresh_folder(spark, "bronze-stream")
-    lines = read_table_stream(spark, source_dir, "landing_lines", LANDING_SCHEMA,
-                              files_per_batch=1)
+    lines = read_table_stream(spark, source_dir, "landing_lines", LANDING_SCHEMA)
     query = ingest.start_bronze_stream(lines, f"{root}/checkpoint", f"{root}/bronze",
                                        f"{root}/files", f"{root}/lines")
     query.awaitTermination()

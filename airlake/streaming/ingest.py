@@ -5,8 +5,8 @@ several, header first or last.  Each batch therefore stores its lines, takes
 all lines seen so far of the files that it touches, and checks and parses
 these files anew; of a file handled more than once, the last batch counts.
 So the result does not depend on how the lines are spread over part files.
-Stored lines are parted by a hash of their file's name, and a batch opens only
-the parts that its files are in.
+Stored lines are parted by batch and by a hash of their file's name, and a batch
+opens only the parts of the batches that brought lines of its files.
 
 Every write replaces only the partition of its batch id, so a batch replayed
 after a stop writes the same rows again instead of adding them: with the
@@ -53,7 +53,12 @@ def ingest_batch(lines: DataFrame, batch_id: int, bronze_path: str, files_path:
     stored = spark.read.schema(LINE_STORE).parquet(lines_path)
     new = stored.where(F.col(BATCH_COLUMN) == batch_id)
     parts = [row[0] for row in new.select(PART_COLUMN).distinct().collect()]
-    seen = stored.where(F.col(PART_COLUMN).isin(parts) & (F.col(BATCH_COLUMN) <= batch_id))
+    batches = [batch_id]
+    if batch_id:
+        known = spark.read.schema(FILE_STORE).parquet(files_path).where(F.col(BATCH_COLUMN) < batch_id)
+        batches += [row[0] for row in known.join(new.select("file_name").distinct(), "file_name", "left_semi")
+                    .select(BATCH_COLUMN).distinct().collect()]
+    seen = stored.where(F.col(PART_COLUMN).isin(parts) & F.col(BATCH_COLUMN).isin(batches))
     whole = materialize(seen.select(*LANDING_SCHEMA.names).join(
         new.select("file_name").distinct(), "file_name", "left_semi"), "landed-files")
     status = materialize(file_checks(whole), "file-status")

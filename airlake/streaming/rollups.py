@@ -24,16 +24,23 @@ from pyspark.sql.types import StructType
 
 from airlake.operators import rollups
 
+BATCH_BYTES = 1 << 30
 _KINDS = {"daily": rollups.DAILY, "monthly": rollups.MONTHLY, "airport": rollups.BY_AIRPORT}
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType,
                       files_per_batch: int | None = None) -> DataFrame:
-    """A folder's ``<name>.parquet`` as a file stream: new files are new batches."""
+    """A folder's ``<name>.parquet`` as a file stream: new files are new batches.
+
+    A batch takes ``files_per_batch`` files or, without it, files of ``BATCH_BYTES`` together: every
+    batch costs the same tasks and state commits, however small its files are.
+    """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
     return reader.parquet(path)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from airlake.plans import lake as layers
+from airlake.plans import streams
 from airlake.schemas import FLIGHT_SCHEMA, LANDING_SCHEMA
 
 
@@ -21,3 +24,15 @@ def test_batch_append_parses_all_files_together(spark, tmp_path, monkeypatch):
     assert sorted((r.file_name, r.line_no, r.year) for r in got.collect()) == [
         (f"f{k}.csv", n, 1) for k in range(4) for n in (2, 3)]
     assert len(calls) == 1
+
+
+def _batches(tmp_path, monkeypatch, run, spark) -> tuple[list, list[str]]:
+    monkeypatch.setattr(streams, "fresh_folder", lambda _, purpose: str(tmp_path / "run"))
+    rows = run(spark, str(tmp_path)).collect()
+    return rows, [n for n in os.listdir(tmp_path / "run/checkpoint/commits") if n.isdigit()]
+
+
+def test_bronze_stream_takes_small_files_together(spark, tmp_path, monkeypatch):
+    _landed(spark, 4).repartition(3).write.parquet(str(tmp_path / "landing_lines.parquet"))
+    rows, batches = _batches(tmp_path, monkeypatch, streams.bronze_stream_ingest, spark)
+    assert len(rows) == 8 and batches == ["0"]

@@ -17,7 +17,7 @@ from airlake.streaming.rollups import read_table_stream, run_rollup_stream
 
 def _rollup(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     root = fresh_folder(spark, f"{kind}-rollup-stream")
-    flights = read_table_stream(spark, source_dir, "flights", FLIGHT_SCHEMA, files_per_batch=1)
+    flights = read_table_stream(spark, source_dir, "flights", FLIGHT_SCHEMA)
     return run_rollup_stream(flights, kind, f"{root}/checkpoint", f"{root}/result")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from airlake.plans import lake as layers
 from airlake.plans import streams
 from airlake.schemas import FLIGHT_SCHEMA, LANDING_SCHEMA
@@ -36,3 +38,12 @@ def test_bronze_stream_takes_small_files_together(spark, tmp_path, monkeypatch):
     _landed(spark, 4).repartition(3).write.parquet(str(tmp_path / "landing_lines.parquet"))
     rows, batches = _batches(tmp_path, monkeypatch, streams.bronze_stream_ingest, spark)
     assert len(rows) == 8 and batches == ["0"]
+
+
+@pytest.mark.parametrize("run", [streams.monthly_rollup_stream])
+def test_rollup_streams_take_small_files_together(spark, tmp_path, monkeypatch, run):
+    values = {"year": 2015, "month": 3, "day": 4, "airline": "AA", "origin_airport": "ABC", "cancelled": 0}
+    flights = spark.createDataFrame([tuple(values.get(c) for c in FLIGHT_SCHEMA.names)] * 6, FLIGHT_SCHEMA)
+    flights.repartition(3).write.parquet(str(tmp_path / "flights.parquet"))
+    rows, batches = _batches(tmp_path, monkeypatch, run, spark)
+    assert len(rows) == 1 and 6 in tuple(rows[0]) and batches == ["0"]

@@ -40,7 +40,8 @@ def test_bronze_stream_takes_small_files_together(spark, tmp_path, monkeypatch):
     assert len(rows) == 8 and batches == ["0"]
 
 
-@pytest.mark.parametrize("run", [streams.monthly_rollup_stream, streams.airport_rollup_stream, streams.daily_rollup_stream])
+@pytest.mark.parametrize("run", [streams.monthly_rollup_stream, streams.airport_rollup_stream,
+                                 streams.daily_rollup_stream])
 def test_rollup_streams_take_small_files_together(spark, tmp_path, monkeypatch, run):
     values = {"year": 2015, "month": 3, "day": 4, "airline": "AA", "origin_airport": "ABC", "cancelled": 0}
     flights = spark.createDataFrame([tuple(values.get(c) for c in FLIGHT_SCHEMA.names)] * 6, FLIGHT_SCHEMA)

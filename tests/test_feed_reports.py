@@ -45,6 +45,16 @@ def test_connections_fail_by_delay_or_cancellation(spark):
     assert connections.missed_connections(_flights(spark, [])).count() == 0
 
 
+def test_flights_are_told_apart_without_shuffling_whole_rows(spark):
+    legs = [_leg("A", "HUB", "0800", "1000", taxi_out=5.0, taxi_in=None),
+            _leg("A", "HUB", "0800", "1000", taxi_out=None, taxi_in=5.0)]
+    flown = connections.scheduled_flights(_flights(spark, [*legs, legs[0]]))
+    assert flown.count() == 2
+    plan = flown._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate" in line]
+    assert grouped and not any("taxi_out" in line for line in grouped)
+
+
 def test_delay_effects_solve_the_penalised_equations(spark):
     rng = random.Random(3)
     legs = [_leg(rng.choice("ABC"), rng.choice("DEF"), rng.choice(["0605", "605", "0005", "1830"]), "9",

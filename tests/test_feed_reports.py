@@ -80,6 +80,23 @@ def test_delay_effects_solve_the_penalised_equations(spark):
     assert effects.delay_effects(_flights(spark, [])).count() == 0
 
 
+def test_delay_effects_take_few_passes_over_the_counts(spark, monkeypatch):
+    rng = random.Random(4)
+    legs = [_leg(rng.choice("ABCDE"), rng.choice("FGHIJ"), rng.choice(["0605", "1205", None]), "9",
+                 late=float(rng.randint(-20, 90)), tail_number=rng.choice([None, *"abcdefghijklmnop"]),
+                 month=rng.choice([1, 7])) for _ in range(300)]
+    alone = dict(_leg(None, None, None, "9", late=70.0, tail_number="alone", month=None), airline=None)
+    flights = _flights(spark, legs + [alone] * 3)
+    passes, times = [], effects._times
+    monkeypatch.setattr(effects, "_times", lambda *both: passes.append(1) or times(*both))
+    direct = {r[:2]: r.adjusted_delay for r in effects.delay_effects(flights).collect()}
+    assert len(passes) <= 3
+    monkeypatch.setattr(effects, "DIRECT_LEVELS", 0)
+    steps = {r[:2]: r.adjusted_delay for r in effects.delay_effects(flights).collect()}
+    assert direct.keys() == steps.keys() and ("tail_number", "alone") in direct
+    assert max(abs(direct[k] - steps[k]) for k in direct) < 0.001
+
+
 def test_drift_counts_values_that_no_earlier_month_had(spark):
     def row(month, clock, delay):
         return dict(year=2015, month=month, scheduled_departure=clock, departure_delay=delay)

@@ -1,16 +1,16 @@
 """Fitting the automatic forecasters over many series in parallel.
 
-Training rows are shuffled by ``unique_id`` and each series is fitted in
-one ``applyInPandas`` call with all requested models, so a table of
-thousands of series is one stage of independent tasks.  A group holds one
-series -- at most one row per month -- so no task ever sees more than a
-series.  A series whose fit fails yields status rows instead of failing the
-job.
+Training rows are shuffled by ``unique_id`` and gathered into one row per
+series, with at most one value per month.  Tasks fit these rows one by one with
+all requested models, so a table of thousands of series is one stage of
+independent tasks.  A series whose fit fails yields status rows instead of
+failing the job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ from airlake.forecasting.series import DEFAULT_CUTOFF, DEFAULT_HORIZON, holdout_
 
 FORECAST_SCHEMA = ("unique_id string, model string, ds date, yhat double, lo_90 double, "
                    "hi_90 double, spec string")
+SERIES_AT_ONCE = 500
 ALL_MODELS = ("AutoETS", "AutoARIMA", "AutoTheta")
 
 
@@ -37,25 +38,26 @@ def _months_after(last: dt.date, h: int) -> list[dt.date]:
 
 
 def _fitter(model_names: tuple[str, ...], horizon: int, season_length: int, level: float):
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        uid = pdf["unique_id"].iloc[0]
-        y = pdf["y"].to_numpy(dtype=float)
-        last = pd.Timestamp(pdf["ds"].iloc[-1]).date()
-        dates = _months_after(last, horizon)
-        rows = []
+    def fit_one(uid: str, last: dt.date, y: np.ndarray) -> Iterator[tuple]:
         for name in model_names:
             try:
                 if len(y) < 2:
                     raise ValueError("fewer than two training points")
                 fc = fm.MODELS[name](y, horizon, season_length, level)
-                for d, v, lo, hi in zip(dates, fc.mean, fc.lo, fc.hi):
-                    rows.append((uid, name, d, float(v), float(lo), float(hi), fc.spec))
+                yield from [(uid, name, d, float(v), float(lo), float(hi), fc.spec) for d, v, lo, hi
+                            in zip(_months_after(last, horizon), fc.mean, fc.lo, fc.hi)]
             except (ValueError, ArithmeticError, np.linalg.LinAlgError) as err:
-                rows.append((uid, name, None, None, None, None, f"failed: {err}"))
-        return pd.DataFrame(rows, columns=["unique_id", "model", "ds", "yhat", "lo_90",
-                                           "hi_90", "spec"])
-    return fit_one
+                yield uid, name, None, None, None, None, f"failed: {err}"
+
+    def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), SERIES_AT_ONCE):
+                some = batch.iloc[start:start + SERIES_AT_ONCE]
+                yield pd.DataFrame(
+                    [row for uid, last, y in zip(some["unique_id"], some["last"], some["y"])
+                     for row in fit_one(uid, last, np.asarray(y, dtype=float))],
+                    columns=["unique_id", "model", "ds", "yhat", "lo_90", "hi_90", "spec"])
+    return fit_all
 
 
 def fit_forecasts(train: DataFrame, models: tuple[str, ...] = ALL_MODELS,
@@ -71,11 +73,14 @@ def fit_forecasts(train: DataFrame, models: tuple[str, ...] = ALL_MODELS,
     default twice the cluster's cores -- which adaptive execution does not
     coalesce; the grouped fit reuses that partitioning.
     """
-    fit_one = _fitter(tuple(models), horizon, season_length, level)
+    fit_all = _fitter(tuple(models), horizon, season_length, level)
     n = partitions or 2 * train.sparkSession.sparkContext.defaultParallelism
     return (train.select("unique_id", "ds", "y")
             .repartition(n, "unique_id")
-            .groupBy("unique_id").applyInPandas(fit_one, FORECAST_SCHEMA))
+            .groupBy("unique_id").agg(
+                F.max("ds").alias("last"),
+                F.sort_array(F.collect_list(F.struct("ds", "y"))).getField("y").alias("y"))
+            .mapInPandas(fit_all, FORECAST_SCHEMA))
 
 
 def train_rows(series: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:

@@ -146,6 +146,19 @@ def test_interval_coverage_near_nominal():
     assert 0.82 <= hits / total <= 0.97
 
 
+def test_ets_solves_each_trend_once_and_only_if_it_can_be_chosen(monkeypatch):
+    solved, solve = [], fm._ets_linear
+    monkeypatch.setattr(fm, "_ets_linear", lambda y, trend, *more: solved.append(trend) or solve(y, trend, *more))
+    for months, trends in ((9, ["N", "A", "Ad"]), (7, ["N", "A"]), (5, ["N"]), (3, ["N"])):
+        solved.clear()
+        fm.ets_forecast(np.arange(months) + 10.0, 2)
+        assert solved == trends
+    fm._ets_basis.cache_clear()
+    for start in (10.0, 20.0, 35.0):
+        fm.ets_forecast(np.arange(9) + start, 2)
+    assert fm._ets_basis.cache_info().misses == 3
+
+
 def test_fit_job_handles_short_and_shuffled_series(spark):
     rows = [("flat", f"2015-{m:02d}-01", 5.0) for m in (3, 1, 2, 5, 4)] + \
            [("one", "2015-01-01", 3.0)]

@@ -280,6 +280,20 @@ def test_evenly_spread_edits_leave_a_common_print():
         assert {*prints[number == 0]} & {*prints[number == 1]}
 
 
+def test_prints_take_less_room_than_a_tenth_of_the_characters():
+    lines = [_text(i, n) for i, n in enumerate([20, 40, 90, 300] * 50)]
+    number, prints = line_dedup.line_prints(lines)
+    assert {*number} == {*range(len(lines))}
+    assert len(prints) < sum(map(len, lines)) / 10
+
+
+def test_long_lines_of_few_characters_are_linked(spark):
+    lines = ["-" * 100, "-" * 103, "-" * 110, "ab" * 60, "ab" * 61, "ab" * 70]
+    links = line_dedup.line_links(_docs(spark, lines)).collect()
+    name = {xxhash.xxh64_intdigest(x.encode(), 42): i for i, x in enumerate(lines)}
+    assert sorted(sorted(name[i % 2**64] for i in (r.a, r.b)) for r in links) == [[0, 1], [3, 4]]
+
+
 def test_held_out_languages(spark):
     def texts(letters, seed):
         rng = random.Random(seed)

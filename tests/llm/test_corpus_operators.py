@@ -294,6 +294,37 @@ def test_long_lines_of_few_characters_are_linked(spark):
     assert sorted(sorted(name[i % 2**64] for i in (r.a, r.b)) for r in links) == [[0, 1], [3, 4]]
 
 
+def test_near_lines_meet_at_few_of_their_common_prints():
+    rng, shares = random.Random(11), []
+    for n in [90, 150, 300, 900, 2500] * 30:
+        line = near = (_text(rng.random(), n // 7) + " and so on" * rng.randint(0, 9))[:n]
+        edits = rng.randint(1, line_dedup.allowed_edits(len(line) * 20 // 21, 2))
+        for _ in range(edits):
+            at = rng.randrange(len(near))
+            near = near[:at] + rng.choice(["", "x", "y"]) + near[at + rng.randint(0, 1):]
+        if edits > line_dedup.allowed_edits(min(len(line), len(near)), 2):
+            continue
+        size = np.array([len(line), len(near)])
+        number, place, prints = line_dedup.placed_prints([line, near])
+        kept, marks = line_dedup.print_marks(number, place, prints, size)
+        a, b = ({p: m for k, p, m in zip(number[kept], prints[kept], marks) if k == i} for i in (0, 1))
+        common = [*{*a} & {*b}]
+        met = line_dedup.marks_meet(*(np.array([x[p] for p in common], np.uint64) for x in (a, b)))
+        assert met.any()
+        shares.append(met.mean())
+    assert len(shares) > 100 and np.mean(shares) < 0.6
+
+
+def test_classes_of_a_large_group_need_few_of_its_links(spark):
+    text = _text(77, 30)
+    lines = [f"{text[:3 * i]}{i:02d}{text[3 * i:]}" for i in range(60)] + [_text(78, 30)]
+    links = line_dedup.line_links(_docs(spark, lines), every=False).collect()
+    assert len({i for r in links for i in (r.a, r.b)}) == 60
+    assert len(links) <= 60 * line_dedup.FIRST_PAIRS < 60 * 59 / 2
+    kept = _rows(line_dedup.drop_repeated_lines(_docs(spark, lines)))
+    assert [i for i in range(61) if kept[i].text] == [0, 60]
+
+
 def test_held_out_languages(spark):
     def texts(letters, seed):
         rng = random.Random(seed)
